@@ -1,0 +1,40 @@
+"""Data layout: partition counts, spreading rows and the shuffle width."""
+
+from __future__ import annotations
+
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def coalesce_partitions(df: DataFrame, n: int) -> DataFrame:
+    """Merge to ``n`` partitions without a shuffle."""
+    return df.coalesce(n)
+
+
+def repartition_rows(df: DataFrame, n: int, *cols: str) -> DataFrame:
+    """Spread rows over ``n`` partitions (by hash of ``cols`` when given)."""
+    return df.repartition(n, *cols) if cols else df.repartition(n)
+
+
+def partition_profile(df: DataFrame) -> DataFrame:
+    """Rows per non-empty partition, to spot skew before a write."""
+    return df.groupBy(F.spark_partition_id().alias("partition")).agg(F.count(F.lit(1)).alias("rows"))
+
+
+def partition_count(df: DataFrame) -> int:
+    """Number of partitions of the frame's physical plan."""
+    return df.rdd.getNumPartitions()
+
+
+@contextmanager
+def shuffle_width(spark: SparkSession, n: int):
+    """Set ``spark.sql.shuffle.partitions`` for the jobs inside, then restore it."""
+    key = "spark.sql.shuffle.partitions"
+    old = spark.conf.get(key)
+    spark.conf.set(key, str(n))
+    try:
+        yield old
+    finally:
+        spark.conf.set(key, old)
