@@ -29,15 +29,20 @@ def _month_filter(feed: Feed, month: str) -> str:
     return f"source_file = '{feed.file_name(month)}'"
 
 
-def fact_sql(feed: Feed, month: str = DEFAULT_MONTH) -> str:
-    """SELECT of one feed's monthly fact rows."""
+_MONTH_OF_FILE = "regexp_extract(source_file, '_([0-9]{6})', 1)"
+
+
+def fact_sql(feed: Feed, month: str | None = DEFAULT_MONTH) -> str:
+    """SELECT of one feed's monthly fact rows; every landing month, tagged, when ``month`` is None."""
     cols = []
     for c in feed.columns:
         if c in feed.defaults:
             cols.append(f"COALESCE({c}, {feed.defaults[c]}) AS {c}")
         else:
             cols.append(c)
-    conds = [_month_filter(feed, month)]
+    conds = [_month_filter(feed, month)] if month else ["true"]
+    if month is None:
+        cols.append(f"{_MONTH_OF_FILE} AS month")
     conds += [f"{c} > 0" for c in feed.positive]
     conds += [f"{c} IS NOT NULL" for c in feed.zones]
     inner = f"SELECT DISTINCT {', '.join(cols)} FROM {TABLES[feed.name]} WHERE {' AND '.join(conds)}"
@@ -51,6 +56,8 @@ def fact_sql(feed: Feed, month: str = DEFAULT_MONTH) -> str:
         f"CAST({_secs(feed.pickup, feed.dropoff)} AS DOUBLE) / 60 AS TripTimeInMinutes",
         f"CASE WHEN {feed.shared_column} = {feed.shared_value} THEN 'SharedTrip' ELSE 'SoloTrip' END AS TripType",
     ]
+    if month is None:
+        out.append("month")
     return f"SELECT {', '.join(out)} FROM ({inner}) d"
 
 
@@ -350,6 +357,13 @@ UNION ALL SELECT 'TaxiTripDataConsolidated', (SELECT COUNT(*) FROM ({CONSOLIDATE
 """
 
 
+DAILY_PICKUPS_SQL = " UNION ALL ".join(
+    f"SELECT '{f.name}' AS feed, CAST({_utc(f.pickup)} AS DATE) AS pickup_date, COUNT(*) AS trips "
+    f"FROM {TABLES[f.name]} GROUP BY 2"
+    for f in (YELLOW, GREEN, FHV)
+)
+
+
 def by_query() -> dict[str, str]:
     """Reference SQL per query name, for the queries SQL can state exactly."""
     return {
@@ -388,4 +402,9 @@ def by_query() -> dict[str, str]:
         "trip_rejects": TRIP_REJECTS_SQL,
         "monthly_refresh": MONTHLY_REFRESH_SQL,
         "monthly_refresh_resume": MONTHLY_REFRESH_SQL,
+        "yellow_stream_ingest": fact_sql(YELLOW, None),
+        "green_stream_ingest": fact_sql(GREEN, None),
+        "fhv_stream_ingest": fact_sql(FHV, None),
+        "trip_time_by_base_stream": TRIP_TIME_BY_BASE_SQL,
+        "daily_pickups_stream": DAILY_PICKUPS_SQL,
     }
