@@ -194,22 +194,24 @@ def test_bases_json_declared_schema(spark, tmp_dir):
 def test_json_line_modes_and_quarantine(spark, tmp_dir):
     path = os.path.join(tmp_dir, "codes.json")
     lines = ['{"RateCodeID":1,"RateCode":"Standard rate"}', '{"RateCodeID":"3","RateCode":"x"}',
-             '{"RateCodeID":2,"RateCo', '{"RateCodeID":null,"RateCode":"n","extra":1}', "RateCodeID,RateCode"]
+             '{"RateCodeID":2,"RateCo', '{"RateCodeID":null,"RateCode":"n","extra":1}', "RateCodeID,RateCode",
+             '{"RateCodeID":4,"RateCode":null}', '{"RateCodeID":1,"RateCode":5}', '{"RateCodeID":1,"RateCode":"a"} x']
     with open(path, "w") as fh:
         fh.write("\n".join(lines) + "\n")
     perm = read_json_lines(spark, path, "permissive").collect()
-    assert len(perm) == 5
-    assert sorted(r.corrupt_record for r in perm if r.corrupt_record) == sorted([lines[1], lines[2], lines[4]])
+    assert len(perm) == 8
+    bad_lines = [lines[i] for i in (1, 2, 4, 6, 7)]
+    assert sorted(r.corrupt_record for r in perm if r.corrupt_record) == sorted(bad_lines)
     assert all(r.RateCodeID is None and r.RateCode is None for r in perm if r.corrupt_record)
     drop = read_json_lines(spark, path, "DROPMALFORMED")
-    assert drop.count() == 2 and drop.select("RateCode").count() == 2
+    assert drop.count() == 3 and drop.select("RateCode").count() == 3
     with pytest.raises(Exception, match="Malformed"):
         read_json_lines(spark, path, "FAILFAST").select("RateCode").collect()
     with pytest.raises(ValueError):
         read_json_lines(spark, path, "DropMalFormated")
     good, bad = split_json_lines(spark, path)
     assert good.count() + bad.count() == len(lines)
-    assert bad.filter(F.col("file_path").endswith("codes.json")).count() == 3
+    assert bad.filter(F.col("file_path").endswith("codes.json")).count() == 5
 
 
 def test_landing_files_by_month_with_bad_cells(spark, tmp_dir):
