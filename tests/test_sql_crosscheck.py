@@ -7,6 +7,7 @@ from collections import Counter
 import duckdb
 import pytest
 
+from tripyard.feeds import FHV, GREEN, YELLOW
 from tripyard.plans import quality, reports, sql_definitions as sql
 
 TABLES = ["yellow_feed", "green_feed", "fhv_feed", "fhv_bases", "rate_code_lines"]
@@ -29,9 +30,9 @@ CASES = {
     "rate_code_trip_counts": (reports.rate_code_trip_counts, sql.RATE_CODE_TRIP_COUNTS_SQL),
     "unmatched_base_trips": (reports.unmatched_base_trips, sql.UNMATCHED_BASE_TRIPS_SQL),
     "repeated_base_licences": (reports.repeated_base_licences, sql.REPEATED_BASE_LICENCES_SQL),
-    "yellow_fact": (reports.fact_rows(reports.YELLOW), sql.fact_sql(reports.YELLOW)),
-    "green_fact": (reports.fact_rows(reports.GREEN), sql.fact_sql(reports.GREEN)),
-    "fhv_fact": (reports.fact_rows(reports.FHV), sql.fact_sql(reports.FHV)),
+    "yellow_fact": (reports.fact_rows(YELLOW), sql.fact_sql(YELLOW)),
+    "green_fact": (reports.fact_rows(GREEN), sql.fact_sql(GREEN)),
+    "fhv_fact": (reports.fact_rows(FHV), sql.fact_sql(FHV)),
     "stage_row_counts": (quality.stage_row_counts, sql.STAGE_ROW_COUNTS_SQL),
     "pickup_dropoff_bounds": (quality.pickup_dropoff_bounds, sql.PICKUP_DROPOFF_BOUNDS_SQL),
     "late_row_report": (quality.late_row_report, sql.LATE_ROW_REPORT_SQL),

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -51,11 +50,3 @@ def path_join(root: str, *parts: str) -> str:
             out = out + "/" + p.strip("/")
     return out
 
-
-def local_path(path: str) -> str | None:
-    """The local file-system path behind ``path``, or None for remote URIs."""
-    if path.startswith("file:"):
-        return path[len("file:"):].replace("///", "/", 1) if path.startswith("file:///") else path[5:]
-    if "://" in path:
-        return None
-    return os.path.abspath(path)
