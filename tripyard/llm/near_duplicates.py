@@ -4,23 +4,28 @@
    shingles over a ring of 2**22 places; a second one, shifted on by one place for
    each coordinate, gives all 200 signature coordinates.
 2. Texts with the same set form a class. One member stands for it from here on.
-3. Five coordinates make a band, and representatives that share a band are
-   compared on their full sets. First each one is compared with the smallest of
-   its band only; that joins most large groups. Then, where a band still holds
-   several groups, all but the most common are compared with every member.
+3. Five coordinates make a band. Representatives that share one are candidates
+   unless their sizes, or one bit of each coordinate, rule the similarity out;
+   candidates are compared on their full sets. First each one is compared with
+   the smallest of its bands only; that joins most large groups. Then, where a
+   band still holds several groups, all but the most common are compared with
+   every member.
 4. Groups are the connected components of the confirmed links.
 
 At a similarity of 0.8, two texts share none of the 40 bands with a chance of one
-in 7 million; there is no cap on the size of a class, a band or a group.
+in 7 million, and their bits rule them out with one in 50 million. There is no cap
+on the size of a class, a band or a group.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripyard.llm.components import connected_components
@@ -29,6 +34,7 @@ from tripyard.llm.word_hashes import mix, shingle_hashes, word_hashes
 
 BANDS, BAND_ROWS = 40, 5
 RING = 1 << 22
+BITS = ["b0", "b1", "b2", "b3"]
 MOST_ROWS = 1 << 13  # shingles whose coordinates are held at a time
 
 
@@ -44,14 +50,24 @@ class _Signer:
         self.shifted = np.lib.stride_tricks.sliding_window_view(np.concatenate([order, order[: size - 1]]), size)
         self.weights = mix(np.arange(1, size + 1, dtype=np.uint64)).reshape(BANDS, BAND_ROWS) | np.uint64(1)
 
-    def bands(self, shingles: np.ndarray) -> np.ndarray:
-        """A key for each band; equal where all the band's coordinates are."""
+    def signature(self, shingles: np.ndarray) -> np.ndarray:
+        """The least place of any shingle, for each coordinate."""
         places = self.scatter[(shingles & np.uint64(RING - 1)).astype(np.int64)]
         least = self.shifted[places[:MOST_ROWS]].min(axis=0)
         for at in range(MOST_ROWS, len(places), MOST_ROWS):
             np.minimum(least, self.shifted[places[at : at + MOST_ROWS]].min(axis=0), out=least)
-        keys = (mix(least.astype(np.uint64) + np.uint64(1)).reshape(BANDS, BAND_ROWS) * self.weights).sum(axis=1, dtype=np.uint64)
-        return mix(keys + np.arange(BANDS, dtype=np.uint64)).view(np.int64)
+        return least
+
+    def bands(self, signature: np.ndarray) -> np.ndarray:
+        """A key for each band; equal where all the band's coordinates are."""
+        keys = mix(signature.astype(np.uint64) + np.uint64(1)).reshape(BANDS, BAND_ROWS) * self.weights
+        return mix(keys.sum(axis=1, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64)).view(np.int64)
+
+    def bits(self, signature: np.ndarray) -> np.ndarray:
+        """The last bit of each coordinate, in four numbers."""
+        packed = np.zeros(8 * len(BITS), np.uint8)
+        packed[: len(signature) // 8] = np.packbits((signature & 1).astype(np.uint8))
+        return packed.view(np.int64)
 
 
 def _shingle_sets(piece: pa.RecordBatch, width: int) -> Iterator[np.ndarray]:
@@ -65,22 +81,25 @@ def _lists(parts: list[np.ndarray]) -> pa.Array:
 
 
 def sketches(docs: DataFrame, width: int) -> DataFrame:
-    """For each row of ``id``, ``text``: the size of its shingle set, two keys of the whole set, and its band keys."""
+    """For each row of ``id``, ``text``: the size of its shingle set, two keys of the whole set, its bits and its band keys."""
 
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         signer = _Signer()
         for piece in text_pieces(rows, "text"):
-            sizes, keys, bands = [], [], []
+            sizes, keys, bits, bands = [], [], [], []
             for shingles in _shingle_sets(piece, width):
                 sizes.append(len(shingles))
                 keys.append((mix(shingles).sum(dtype=np.uint64), mix(~shingles).sum(dtype=np.uint64)))
-                bands.append(signer.bands(shingles) if len(shingles) else np.zeros(0, np.int64))
-            first, second = np.array(keys, np.uint64).view(np.int64).T
+                signature = signer.signature(shingles) if len(shingles) else np.zeros(0, np.int32)
+                bits.append(signer.bits(signature))
+                bands.append(signer.bands(signature) if len(shingles) else signature.astype(np.int64))
+            numbers = np.hstack([np.array(keys, np.uint64).view(np.int64), np.array(bits)]).T
             yield pa.RecordBatch.from_arrays(
-                [piece.column("id"), pa.array(sizes, pa.int64()), pa.array(first), pa.array(second), _lists(bands)],
-                ["id", "n_shingles", "key", "key2", "bands"])
+                [piece.column("id"), pa.array(sizes, pa.int64()), *map(pa.array, numbers), _lists(bands)],
+                ["id", "n_shingles", "key", "key2", *BITS, "bands"])
 
-    return docs.mapInArrow(batches, "id long, n_shingles long, key long, key2 long, bands array<long>")
+    longs = ", ".join(f"{name} long" for name in ["id", "n_shingles", "key", "key2", *BITS])
+    return docs.mapInArrow(batches, f"{longs}, bands array<long>")
 
 
 def _full_sets(docs: DataFrame, width: int) -> DataFrame:
@@ -119,12 +138,17 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id: str
     same = ["key", "key2", "n_shingles"]
     classes = usable.groupBy(same).agg(F.min("id").alias("rep"))
     members = checkpointed(usable.join(classes, same))
-    rows = members.filter("id = rep").select("id", "n_shingles", F.explode("bands").alias("band"))
-    shared = rows.groupBy("band").agg(F.min("id").alias("least"), F.count("*").alias("held")).filter("held > 1")
-    rows = checkpointed(rows.join(shared, "band"))
-
-    sets = checkpointed(_full_sets(docs.join(rows.select("id").distinct(), "id", "left_semi"), width))
-    pairs = rows.filter("id <> least").select(F.col("least").alias("a"), F.col("id").alias("b")).distinct()
+    reps = members.filter("id = rep")
+    rows = reps.select("id", F.explode("bands").alias("band"))
+    shared = rows.groupBy("band").agg(F.count("*").alias("held")).filter("held > 1")
+    rows = checkpointed(rows.join(shared, "band").join(reps.select("id", "n_shingles", *BITS), "id").select(
+        "band", F.struct("id", "n_shingles", *BITS).alias("text")))
+
+    sets = checkpointed(_full_sets(docs.join(rows.select("text.id").distinct(), "id", "left_semi"), width))
+    least = rows.groupBy("band").agg(F.min("text").alias("least"))
+    pairs = rows.alias("x").join(least.alias("y"), (F.col("x.band") == F.col("y.band")) & (F.col("least.id") < F.col("text.id"))
+                                 & _may_be_similar("least", "text", percent))
+    pairs = pairs.select(F.col("least.id").alias("a"), F.col("text.id").alias("b")).distinct()
     links = checkpointed(_confirmed(pairs, sets, percent))
     links = links.union(_confirmed(_across_groups(rows, links, percent), sets, percent))
     several = members.groupBy("id").agg(F.min("rep").alias("a"), F.max("rep").alias("b")).filter("a < b")
@@ -137,20 +161,32 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id: str
         F.col("id").alias("doc_id"), "n_shingles", "component_id", F.expr("id <=> component_id").alias("kept"))
 
 
+def _may_be_similar(one: str, other: str, percent: int) -> Column:
+    """False only where two texts' sizes or bits rule the similarity out.
+
+    Of the coordinates in which two sets differ, half have different last bits. The
+    limit lies six standard deviations above what the similarity leads to.
+    """
+    sizes = F.col(f"{one}.n_shingles"), F.col(f"{other}.n_shingles")
+    differ = reduce(add, (F.bit_count(F.col(f"{one}.{b}").bitwiseXOR(F.col(f"{other}.{b}"))) for b in BITS))
+    share, coordinates = (1 - percent / 100) / 2, BANDS * BAND_ROWS
+    limit = coordinates * share + 6 * (coordinates * share * (1 - share)) ** 0.5
+    return (100 * F.least(*sizes) >= percent * F.greatest(*sizes)) & (differ <= limit)
+
+
 def _across_groups(rows: DataFrame, links: DataFrame, percent: int) -> DataFrame:
-    """Pairs that share a band but are in different groups so far, and weren't compared."""
+    """Pairs that share a band but are in different groups so far."""
     groups = connected_components(links)
-    rows = rows.filter("held > 2").join(groups, F.col("id") == F.col("node"), "left")
-    rows = rows.select("band", "id", "n_shingles", "least", F.coalesce("component", "id").alias("part"))
+    rows = rows.join(groups, F.col("text.id") == F.col("node"), "left")
+    rows = rows.select("band", "text", F.coalesce("component", "text.id").alias("part"))
     parts = rows.groupBy("band", "part").agg(F.count("*").alias("size"))
-    most = parts.groupBy("band").agg(F.max_by("part", F.struct("size", "part")).alias("largest"), F.count("*").alias("parts"))
-    rows = rows.join(most.filter("parts > 1"), "band")
-    one = rows.filter("part <> largest").select("band", F.struct("id", "n_shingles", "part").alias("one"))
-    other = rows.select("band", "least", F.struct("id", "n_shingles", "part", (F.col("part") == F.col("largest")).alias("main")).alias("other"))
-    pairs = one.join(other, "band").filter("one.part <> other.part and (other.main or one.id < other.id)").filter(
-        (100 * F.least("one.n_shingles", "other.n_shingles") >= percent * F.greatest("one.n_shingles", "other.n_shingles"))
-        & (F.col("least") != F.col("one.id")) & (F.col("least") != F.col("other.id")))
-    return pairs.select(F.least("one.id", "other.id").alias("a"), F.greatest("one.id", "other.id").alias("b")).distinct()
+    most = parts.groupBy("band").agg(F.max(F.struct("size", "part")).alias("most"), F.count("*").alias("parts"))
+    rows = rows.join(most.filter("parts > 1"), "band").select("band", "text", "part", (F.col("part") == F.col("most.part")).alias("main"))
+    one, other = rows.filter("not main").alias("one"), rows.alias("other")
+    pairs = one.join(other, F.expr("one.band = other.band and one.part <> other.part and (other.main or one.text.id < other.text.id)")
+                     & _may_be_similar("one.text", "other.text", percent))
+    ids = F.col("one.text.id"), F.col("other.text.id")
+    return pairs.select(F.least(*ids).alias("a"), F.greatest(*ids).alias("b")).distinct()
 
 
 def without_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
