@@ -5,6 +5,7 @@ import re
 
 import pytest
 
+import tripyard.llm.near_duplicates as near_duplicates_module
 from tripyard.llm.components import connected_components
 from tripyard.llm.near_duplicates import near_duplicates, without_near_duplicates
 
@@ -48,8 +49,9 @@ def texts(seed):
     return out
 
 
-@pytest.mark.parametrize("width", [2, 5])
-def test_groups_match_brute_force(spark, width):
+@pytest.mark.parametrize("width, block", [(2, 1_000), (5, 3)])
+def test_groups_match_brute_force(spark, width, block, monkeypatch):
+    monkeypatch.setattr(near_duplicates_module, "BLOCK_TEXTS", block)
     rows = [*enumerate(texts(width), 10)]
     docs = spark.createDataFrame([(i, t, i % 3) for i, t in rows], "doc_id long, text string, kept int")
     found = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates(docs, width).collect()}

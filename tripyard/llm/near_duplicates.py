@@ -5,27 +5,26 @@
    each coordinate, gives all 200 signature coordinates.
 2. Texts with the same set form a class. One member stands for it from here on.
 3. Five coordinates make a band. Representatives that share one are candidates
-   unless their sizes, or one bit of each coordinate, rule the similarity out;
-   candidates are compared on their full sets. First each one is compared with
-   the smallest of its bands only; that joins most large groups. Then, where a
-   band still holds several groups, all but the most common are compared with
-   every member.
-4. Groups are the connected components of the confirmed links.
+   unless their sizes, or one bit of each coordinate, rule the similarity out.
+   Candidates that hang together make a cell.
+4. Within each cell, all sets are compared exactly, by a product of the matrix of
+   texts and shingles with itself. Bands and cells of any size are cut into blocks,
+   and each pair of blocks is a piece of work of bounded size.
+5. Groups are the connected components of the confirmed links. Each piece of work
+   returns only as many links as it takes to hold its groups together.
 
 At a similarity of 0.8, two texts share none of the 40 bands with a chance of one
 in 7 million, and their bits rule them out with one in 50 million. There is no cap
-on the size of a class, a band or a group.
+on the size of a class, a band, a cell or a group.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
-from operator import add
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripyard.llm.components import connected_components
@@ -36,6 +35,8 @@ BANDS, BAND_ROWS = 40, 5
 RING = 1 << 22
 BITS = ["b0", "b1", "b2", "b3"]
 MOST_ROWS = 1 << 13  # shingles whose coordinates are held at a time
+BLOCK_TEXTS, BLOCK_SHINGLES = 1_000, 300_000
+COLUMNS = 1 << 12  # shingles in a piece of the matrix
 
 
 class _Signer:
@@ -102,21 +103,130 @@ def sketches(docs: DataFrame, width: int) -> DataFrame:
     return docs.mapInArrow(batches, f"{longs}, bands array<long>")
 
 
-def _full_sets(docs: DataFrame, width: int) -> DataFrame:
+def _full_sets(texts: DataFrame, width: int) -> DataFrame:
+    """Replace ``text`` by ``shingles``, the text's set."""
+    names = [c for c in texts.columns if c != "text"]
+
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in text_pieces(rows, "text"):
-            yield pa.RecordBatch.from_arrays([piece.column("id"), _lists([*_shingle_sets(piece, width)])], ["id", "shingles"])
+            columns = [piece.column(c) for c in names]
+            yield pa.RecordBatch.from_arrays([*columns, _lists([*_shingle_sets(piece, width)])], [*names, "shingles"])
+
+    return texts.mapInArrow(batches, texts.select(*names, F.lit(None).cast("array<long>").alias("shingles")).schema)
+
+
+def _in_blocks(rows: DataFrame, key: str) -> DataFrame:
+    """Bring together each ``key``'s rows, or each pair of its ``blocks`` blocks, and sort by ``key``, ``one``, ``other``."""
+    own = F.pmod(F.xxhash64("id"), "blocks")
+    every = F.filter(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), lambda x: (F.col("blocks") == 1) | (x != F.col("own")))
+    pairs = F.transform(every, lambda x: F.struct(F.least("own", x).alias("one"), F.greatest("own", x).alias("other")))
+    rows = rows.withColumn("own", own).select("*", F.inline(pairs)).drop("own", "blocks")
+    return rows.repartition(key, "one", "other").sortWithinPartitions(key, "one", "other")
+
+
+def _whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[tuple[pa.Table, np.ndarray]]:
+    """Tables of whole groups of rows that ``_in_blocks`` brought together, and where each group starts and ends."""
+
+    def cut(table: pa.Table) -> np.ndarray:
+        columns = [table.column(c).to_numpy() for c in (key, "one", "other")]
+        return np.flatnonzero(np.any([c[1:] != c[:-1] for c in columns], axis=0)) + 1
+
+    rest: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        rest.append(batch)
+        table = pa.Table.from_batches(rest)
+        starts = cut(table)
+        if len(starts):
+            yield table.slice(0, starts[-1]), np.concatenate([[0], starts])
+            rest = table.slice(starts[-1]).combine_chunks().to_batches()
+    if rest:
+        table = pa.Table.from_batches(rest)
+        yield table, np.concatenate([[0], cut(table), [len(table)]])
 
-    return docs.mapInArrow(batches, "id long, shingles array<long>")
 
+def _roots(alike: np.ndarray) -> np.ndarray:
+    """For each row of a symmetric matrix, the first row that it hangs together with."""
+    labels = np.arange(len(alike), dtype=np.int32)
+    while True:
+        least = np.minimum(labels, np.where(alike, labels, len(alike)).min(axis=1))
+        least = least[least]
+        if (least == labels).all():
+            return labels
+        labels = least.astype(np.int32)
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``a``, ``b`` whose sets overlap enough."""
-    left = sets.select(F.col("id").alias("a"), F.col("shingles").alias("a_set"))
-    right = sets.select(F.col("id").alias("b"), F.col("shingles").alias("b_set"))
-    shared = F.size(F.array_intersect("a_set", "b_set"))
-    union = F.size("a_set") + F.size("b_set") - shared
-    return pairs.join(left, "a").join(right, "b").filter(100 * shared >= percent * union).select("a", "b")
+
+def _links(ids: np.ndarray, roots: np.ndarray) -> np.ndarray:
+    apart = roots != np.arange(len(ids))
+    return np.array([ids[roots[apart]], ids[apart]])
+
+
+def _link_batch(links: list[np.ndarray]) -> pa.RecordBatch:
+    a, b = np.hstack([np.zeros((2, 0), np.int64), *links]).astype(np.int64)
+    return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
+
+
+def _candidates(rows: DataFrame, percent: int) -> DataFrame:
+    """Links ``a``, ``b`` that hold together the texts of each band that may be similar.
+
+    Of the coordinates in which two sets differ, half have different last bits. The
+    limit lies six standard deviations above what the similarity leads to.
+    """
+    share, coordinates = (1 - percent / 100) / 2, BANDS * BAND_ROWS
+    limit = coordinates * share + 6 * (coordinates * share * (1 - share)) ** 0.5
+
+    def may_be(sizes: tuple[np.ndarray, np.ndarray], bits: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+        differ = np.bitwise_count(bits[0] ^ bits[1]).sum(axis=-1, dtype=np.int32)
+        return (100 * np.minimum(*sizes) >= percent * np.maximum(*sizes)) & (differ <= limit)
+
+    def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table, cuts in _whole_groups(parts, "band"):
+            ids, sizes = table.column("id").to_numpy(), table.column("n_shingles").to_numpy()
+            bits = np.array([table.column(b).to_numpy() for b in BITS]).T.view(np.uint64)
+            twos = cuts[:-1][np.diff(cuts) == 2]
+            twos = twos[may_be((sizes[twos], sizes[twos + 1]), (bits[twos], bits[twos + 1]))]
+            links = [np.array([ids[twos], ids[twos + 1]])]
+            for a, b in zip(cuts[:-1], cuts[1:]):
+                if b - a > 2:
+                    alike = np.array([may_be((sizes[i], sizes[a:b]), (bits[i], bits[a:b])) for i in range(a, b)])
+                    links.append(_links(ids[a:b], _roots(alike)))
+            yield _link_batch(links)
+
+    return _in_blocks(rows, "band").mapInArrow(batches, "a long, b long").distinct()
+
+
+def _alike(sets: list[np.ndarray], percent: int) -> np.ndarray:
+    """Which sets have a Jaccard similarity of at least ``percent`` hundredths."""
+    sizes = np.array([len(s) for s in sets])
+    values, at, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    column = np.cumsum(counts > 1) - 1
+    owner = np.repeat(np.arange(len(sets)), sizes)[counts[at] > 1]
+    at = column[at[counts[at] > 1]]
+    order = np.argsort(at, kind="stable")
+    owner, at = owner[order], at[order]
+    shared = np.zeros((len(sets), len(sets)), np.float32)
+    for start in range(0, int(at[-1]) + 1 if len(at) else 0, COLUMNS):
+        a, b = np.searchsorted(at, [start, start + COLUMNS])
+        matrix = np.zeros((len(sets), min(COLUMNS, int(at[-1]) + 1 - start)), np.float32)
+        matrix[owner[a:b], at[a:b] - start] = 1
+        shared += matrix @ matrix.T
+    return 100 * shared >= percent * (sizes[:, None] + sizes - shared)
+
+
+def _confirmed(sets: DataFrame, percent: int) -> DataFrame:
+    """Links ``a``, ``b`` that hold together the texts of each cell whose sets are similar."""
+
+    def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table, cuts in _whole_groups(parts, "cell"):
+            ids, lists = table.column("id").to_numpy(), table.column("shingles").combine_chunks()
+            values, ends = lists.flatten().to_numpy(), np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy())])
+            links = []
+            for a, b in zip(cuts[:-1], cuts[1:]):
+                links.append(_links(ids[a:b], _roots(_alike([values[ends[i] : ends[i + 1]] for i in range(a, b)], percent))))
+            yield _link_batch(links)
+
+    return _in_blocks(sets, "cell").mapInArrow(batches, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -140,17 +250,13 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id: str
     members = checkpointed(usable.join(classes, same))
     reps = members.filter("id = rep")
     rows = reps.select("id", F.explode("bands").alias("band"))
-    shared = rows.groupBy("band").agg(F.count("*").alias("held")).filter("held > 1")
-    rows = checkpointed(rows.join(shared, "band").join(reps.select("id", "n_shingles", *BITS), "id").select(
-        "band", F.struct("id", "n_shingles", *BITS).alias("text")))
-
-    sets = checkpointed(_full_sets(docs.join(rows.select("text.id").distinct(), "id", "left_semi"), width))
-    least = rows.groupBy("band").agg(F.min("text").alias("least"))
-    pairs = rows.alias("x").join(least.alias("y"), (F.col("x.band") == F.col("y.band")) & (F.col("least.id") < F.col("text.id"))
-                                 & _may_be_similar("least", "text", percent))
-    pairs = pairs.select(F.col("least.id").alias("a"), F.col("text.id").alias("b")).distinct()
-    links = checkpointed(_confirmed(pairs, sets, percent))
-    links = links.union(_confirmed(_across_groups(rows, links, percent), sets, percent))
+    shared = rows.groupBy("band").agg(F.ceil(F.count("*") / BLOCK_TEXTS).alias("blocks"), F.count("*").alias("held"))
+    rows = rows.join(shared.filter("held > 1").drop("held"), "band").join(reps.select("id", "n_shingles", *BITS), "id")
+    cells = checkpointed(connected_components(_candidates(rows, percent)).select(F.col("node").alias("id"), F.col("component").alias("cell")))
+
+    work = F.greatest(F.col("n_shingles") / BLOCK_SHINGLES, F.lit(1 / BLOCK_TEXTS))
+    blocks = reps.select("id", "n_shingles").join(cells, "id").groupBy("cell").agg(F.ceil(F.sum(work)).alias("blocks"))
+    links = _confirmed(_full_sets(docs.join(cells.join(blocks, "cell"), "id"), width), percent)
     several = members.groupBy("id").agg(F.min("rep").alias("a"), F.max("rep").alias("b")).filter("a < b")
     groups = connected_components(links.union(several.select("a", "b")))
 
@@ -161,34 +267,6 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id: str
         F.col("id").alias("doc_id"), "n_shingles", "component_id", F.expr("id <=> component_id").alias("kept"))
 
 
-def _may_be_similar(one: str, other: str, percent: int) -> Column:
-    """False only where two texts' sizes or bits rule the similarity out.
-
-    Of the coordinates in which two sets differ, half have different last bits. The
-    limit lies six standard deviations above what the similarity leads to.
-    """
-    sizes = F.col(f"{one}.n_shingles"), F.col(f"{other}.n_shingles")
-    differ = reduce(add, (F.bit_count(F.col(f"{one}.{b}").bitwiseXOR(F.col(f"{other}.{b}"))) for b in BITS))
-    share, coordinates = (1 - percent / 100) / 2, BANDS * BAND_ROWS
-    limit = coordinates * share + 6 * (coordinates * share * (1 - share)) ** 0.5
-    return (100 * F.least(*sizes) >= percent * F.greatest(*sizes)) & (differ <= limit)
-
-
-def _across_groups(rows: DataFrame, links: DataFrame, percent: int) -> DataFrame:
-    """Pairs that share a band but are in different groups so far."""
-    groups = connected_components(links)
-    rows = rows.join(groups, F.col("text.id") == F.col("node"), "left")
-    rows = rows.select("band", "text", F.coalesce("component", "text.id").alias("part"))
-    parts = rows.groupBy("band", "part").agg(F.count("*").alias("size"))
-    most = parts.groupBy("band").agg(F.max(F.struct("size", "part")).alias("most"), F.count("*").alias("parts"))
-    rows = rows.join(most.filter("parts > 1"), "band").select("band", "text", "part", (F.col("part") == F.col("most.part")).alias("main"))
-    one, other = rows.filter("not main").alias("one"), rows.alias("other")
-    pairs = one.join(other, F.expr("one.band = other.band and one.part <> other.part and (other.main or one.text.id < other.text.id)")
-                     & _may_be_similar("one.text", "other.text", percent))
-    ids = F.col("one.text.id"), F.col("other.text.id")
-    return pairs.select(F.least(*ids).alias("a"), F.greatest(*ids).alias("b")).distinct()
-
-
 def without_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """One row of each group of near duplicates: the one with the smallest ``doc_id``.
 
