@@ -1,0 +1,108 @@
+"""Chances of words, bit by bit, from several hashed contexts mixed in the logistic domain.
+
+A word is spelled as its bytes and a space, each byte as eight bits. Each bit is
+predicted from how it went after the last one, two, three and four bytes of the word
+and after all of them. Gated weights, one set for each number of contexts met before,
+combine the predictions; they are learned online, and an adaptive table refines the
+result by what followed equal predictions.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+import numpy as np
+
+from tripyard.llm.word_hashes import mix
+
+ORDERS = 5  # after all bytes of the word so far, and after the last 1 to 4
+GATES = 10  # by how often the whole beginning of the word was met before
+SLOTS = 1 << 19  # for each order
+STEPS = 33  # of the refining table
+BLOCK = 1 << 12  # bytes at a time
+RATE = 0.5
+
+
+def bits(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each bit of the words' bytes, its slot in every order's table, and the word that each byte is of."""
+    lengths = np.diff(ends)
+    word = np.repeat(np.arange(len(lengths)), lengths)
+    place = np.arange(len(data)) - np.repeat(ends[:-1], lengths)
+    code = data.astype(np.uint64) + np.uint64(1)
+    weighed = mix(code * np.uint64(1 << 20) + place.astype(np.uint64))
+    running = np.concatenate([np.zeros(1, np.uint64), np.cumsum(weighed, dtype=np.uint64)])
+    contexts = [running[:-1] - np.repeat(running[ends[:-1]], lengths) + place.astype(np.uint64)]
+    recent = np.zeros(len(data), np.uint64)
+    for order in range(1, ORDERS):
+        back = np.zeros(len(data), np.uint64)
+        back[order:] = code[:-order] if len(data) > order else 0
+        recent = recent * np.uint64(257) + np.where(place >= order, back, 0)
+        contexts.append(mix(recent + np.uint64(order << 56)))
+    shifts = np.arange(7, -1, -1)
+    bit = (data[:, None] >> shifts) & 1
+    node = (data[:, None].astype(np.uint64) | np.uint64(256)) >> (shifts + 1).astype(np.uint64)
+    slots = np.array([mix(c[:, None] + node * np.uint64(0x9E3779B97F4A7C15)) & np.uint64(SLOTS - 1) for c in contexts])
+    return bit.astype(np.int64), slots.astype(np.int64), word
+
+
+def stretch(p: np.ndarray) -> np.ndarray:
+    return np.log(p / (1 - p))
+
+
+def squash(x: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-x))
+
+
+@dataclass
+class Mixer:
+    """``weights[gate, order]``, and the refining table's zeros and ones at each step and bit of a byte."""
+
+    weights: np.ndarray
+    seen: np.ndarray
+
+    @classmethod
+    def new(cls) -> Mixer:
+        start = squash(np.linspace(-8, 8, STEPS))
+        return cls(np.tile(np.array([0.6, 0.1, 0.1, 0.2, 0.2]), (GATES, 1)), np.tile(np.array([1 - start, start])[:, None] * 20, (1, 8, 1)))
+
+    def inputs(self, counts: np.ndarray, slots: np.ndarray, own: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
+        """Every order's prediction, and the gate. ``own``: bits of which one sighting each is left out."""
+        zeros, ones = (counts[k][np.arange(ORDERS)[:, None, None], slots] for k in (0, 1))
+        if own is not None:
+            zeros, ones = np.maximum(zeros - (own == 0), 0), np.maximum(ones - own, 0)
+        met = zeros[0] + ones[0]
+        return stretch((ones + 0.05) / (zeros + ones + 0.1)), np.minimum(np.log2(met + 1), GATES - 1).astype(int)
+
+    def refined(self, mixed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        step = np.rint((np.clip(mixed, -8, 8) + 8) * (STEPS - 1) / 16).astype(int)
+        zeros, ones = (self.seen[k][np.arange(8), step] for k in (0, 1))
+        return (squash(mixed) + ones / (zeros + ones)) / 2, step
+
+    def chances(self, counts: np.ndarray, data: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """log10 of each word's chance."""
+        bit, slots, word = bits(data, ends)
+        inputs, gate = self.inputs(counts, slots, None)
+        p, _ = self.refined(np.einsum("obk,bko->bk", inputs, self.weights[gate]))
+        return np.bincount(word, np.log10(np.where(bit, p, 1 - p).clip(1e-6)).sum(axis=1), len(ends) - 1)
+
+    def learn(self, counts: np.ndarray, data: np.ndarray, ends: np.ndarray, times: np.ndarray) -> None:
+        """Move the weights and the table by words that occur so many ``times``."""
+        bit, slots, word = bits(data, ends)
+        inputs, gate = self.inputs(counts, slots, bit)
+        mixed = np.einsum("obk,bko->bk", inputs, self.weights[gate])
+        weight = np.repeat(times[word][:, None], 8, axis=1)
+        error = (bit - squash(mixed)) * weight
+        # No step is longer than the loss's steepest curve allows, so that learning stays stable.
+        curve = np.bincount(gate.ravel(), (weight * (inputs**2).sum(axis=0)).ravel(), GATES) / 4
+        slope = np.array([np.bincount(gate.ravel(), (error * x).ravel(), GATES) for x in inputs]).T
+        self.weights += RATE * slope / (curve + 1)[:, None]
+        _, step = self.refined(mixed)
+        cell = (bit * 8 + np.arange(8)) * STEPS + step
+        self.seen += np.bincount(cell.ravel(), weight.ravel(), self.seen.size).reshape(self.seen.shape)
+
+
+def count(table: np.ndarray, data: np.ndarray, ends: np.ndarray, times: np.ndarray) -> None:
+    """Add to ``table[bit, order, slot]`` the words' bits, each as often as the word occurs."""
+    bit, slots, word = bits(data, ends)
+    flat = (bit * ORDERS + np.arange(ORDERS)[:, None, None]) * SLOTS + slots
+    np.add.at(table.reshape(-1), flat.ravel(), np.broadcast_to(times[word][:, None], flat.shape).ravel().astype(table.dtype))

@@ -51,11 +51,9 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[ends[0] : ends[-1]], ends - ends[0]
 
 
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of every word, text after text, and the number of words before each text's end."""
+def word_spans(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The texts' bytes in lower case, where each word starts and stops, and the number of words before each text's end."""
     data, ends = text_bytes(texts)
-    if not len(data):
-        return np.zeros(0, np.uint64), np.zeros(len(ends), np.int64)
     inside = np.zeros(len(data) + 1, bool)
     inside[:-1] = _IN_WORD[data]
     edge = np.zeros(len(data) + 1, bool)
@@ -63,11 +61,21 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     first, last = inside.copy(), inside.copy()
     first[1:] &= ~inside[:-1] | edge[1:]
     last[:-1] &= ~inside[1:] | edge[1:]
-    starts, stops = np.flatnonzero(first), np.flatnonzero(last) + 1
+    starts = np.flatnonzero(first)
+    return _LOWER[data], starts, np.flatnonzero(last) + 1, np.searchsorted(starts, ends)
+
+
+def span_hashes(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """The hash of each run of bytes."""
     running = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_power_table(_BASE, len(data))[: len(data)] * (_LOWER[data].astype(np.uint64) + np.uint64(1)), out=running[1:])
-    words = (running[stops] - running[starts]) * _power_table(_INVERSE, len(data))[starts]
-    return mix(words), np.searchsorted(starts, ends)
+    np.cumsum(_power_table(_BASE, len(data))[: len(data)] * (data.astype(np.uint64) + np.uint64(1)), out=running[1:])
+    return mix((running[stops] - running[starts]) * _power_table(_INVERSE, len(data) + 1)[starts])
+
+
+def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of every word, text after text, and the number of words before each text's end."""
+    data, starts, stops, ends = word_spans(texts)
+    return span_hashes(data, starts, stops), ends
 
 
 def shingle_hashes(words: np.ndarray, width: int) -> np.ndarray:
