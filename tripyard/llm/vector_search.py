@@ -122,7 +122,7 @@ def _matrix(vectors: pa.Array) -> np.ndarray:
 
 
 def _search(vectors: pa.Table, queries: pa.Table, most: int) -> pa.Table:
-    """The ``most`` best vectors of one shard for each query."""
+    """The ``most + 1`` best vectors of one shard for each query, which may be among them."""
     if not vectors.num_rows or not queries.num_rows:
         return pa.table({"query_id": pa.array([], pa.int64()), "class": pa.array([], pa.int64())})
     points = _matrix(vectors.column("vector").combine_chunks()).astype(np.float32)
@@ -133,12 +133,15 @@ def _search(vectors: pa.Table, queries: pa.Table, most: int) -> pa.Table:
     flat = np.hstack([asked, np.zeros((len(asked), 1), np.float32)])
     beam = min(len(points), max(ASKED_BEAM, 2 * most))
     ids, classes = queries.column("query_id").to_numpy(), vectors.column("class").to_numpy()
+    exact, exact_asked = (_matrix(t.column("vector").combine_chunks()) for t in (vectors, queries))
     found = []
     for start in range(0, len(flat), BATCH):
         best = _beam_search(level, edges, flat[start : start + BATCH], entry, beam, by_product=True)
-        own = np.repeat(ids[start : start + BATCH], beam)
-        best = best.ravel()
-        found.append((own[best < len(points)], classes[best[best < len(points)]]))
+        there, at = best < len(points), np.minimum(best, len(points) - 1)
+        scores = np.where(there, np.einsum("qd,qkd->qk", exact_asked[start : start + BATCH], exact[at]), -np.inf)
+        order = np.lexsort((classes[at], -scores), axis=1)[:, : most + 1]
+        at, there = np.take_along_axis(at, order, 1), np.take_along_axis(there, order, 1)
+        found.append((np.repeat(ids[start : start + BATCH], there.sum(axis=1)), classes[at[there]]))
     return pa.table({"query_id": np.concatenate([q for q, _ in found]), "class": np.concatenate([c for _, c in found])})
 
 
