@@ -12,7 +12,7 @@ The benchmark is handled in slices of bounded size, which tasks hold in memory.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripyard.llm.frames import read_table, text_pieces
+from tripyard.llm.frames import read_table, summed, text_pieces
 from tripyard.llm.word_hashes import word_hashes
 
 SLICE = 5_000  # benchmark items that are handled together, on average
@@ -64,18 +64,13 @@ class Items:
         return found / np.maximum(np.linalg.norm(found, axis=1, keepdims=True), 1e-9)
 
 
-def _added(texts: DataFrame, part) -> np.ndarray:
-    """The sum over all texts of ``part(texts)``, arrays of equal and fixed size."""
+def _added(texts: DataFrame, part: Callable[[pa.Array], np.ndarray], size: int) -> np.ndarray:
+    """The sum over all texts of ``part(texts)``, an array of ``size`` numbers."""
 
-    def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = None
-        for piece in text_pieces(rows, "text"):
-            found = part(piece.column("text"))
-            total = found if total is None else total + found
-        if total is not None:
-            yield pa.RecordBatch.from_arrays([pa.array([total.astype(np.float32).tobytes()], pa.binary())], ["part"])
+    def total(rows: Iterator[pa.RecordBatch]) -> np.ndarray:
+        return sum((part(piece.column("text")) for piece in text_pieces(rows, "text")), np.zeros(size))
 
-    return sum((np.frombuffer(r.part, np.float32).astype(np.float64) for r in texts.select("text").mapInArrow(batches, "part binary").toLocalIterator()), 0.0)
+    return summed(texts.select("text"), total, size)
 
 
 def _weighted(texts: DataFrame, ids: list, words: list[np.ndarray]) -> Items:
@@ -88,7 +83,7 @@ def _weighted(texts: DataFrame, ids: list, words: list[np.ndarray]) -> Items:
         pairs = np.unique(passage * len(items.terms) + term)
         return np.concatenate([np.bincount(pairs % len(items.terms), minlength=len(items.terms)), [halves[-1]]])
 
-    counts = _added(texts, held) + np.zeros(len(items.terms) + 1)
+    counts = _added(texts, held, len(items.terms) + 1)
     items.rarity = np.log((counts[-1] + 1) / (counts[:-1] + 1)) + 0.1
     rare = counts[:-1] <= COMMON * counts[-1]
     for own in words:
@@ -125,7 +120,7 @@ def _latent(texts: DataFrame, items: Items) -> np.ndarray:
             result[used] = np.add.reduceat(shadow[at[order]] * value[order][:, None], start)
             return np.concatenate([result.ravel(), [len(first)]])
 
-        total = _added(texts, product) + np.zeros(basis.size + 1)
+        total = _added(texts, product, basis.size + 1)
         total = total[:-1].reshape(basis.shape) + max(total[-1], 1) / len(own) * (own.T @ (own @ basis))
         basis = np.linalg.svd(total, full_matrices=False)[0].astype(np.float32)
     return basis[:, :RANK]

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tripyard.session import work_root
 
@@ -39,3 +41,32 @@ def text_pieces(batches: Iterator[pa.RecordBatch], column: str, size: int = PIEC
             stop = max(start + 1, int(ends.searchsorted(before + size, side="right")))
             yield batch.slice(start, stop - start)
             start = stop
+
+
+def summed(rows: DataFrame, total: Callable[[Iterator[pa.RecordBatch]], np.ndarray | None], size: int) -> np.ndarray:
+    """Add up one array of ``size`` numbers from each task.
+
+    The arrays are cut into parts, which are added in groups of at most 256 tasks and
+    then all together; only the sum reaches the driver.
+    """
+    width = 8192
+
+    def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = total(batches)
+        if found is not None:
+            cut = [found[i : i + width].astype(np.float64) for i in range(0, size, width)]
+            used = [i for i, x in enumerate(cut) if x.any()]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(used, pa.int64()), pa.array([cut[i].astype(np.float32).tobytes() for i in used], pa.binary())], ["part", "numbers"])
+
+    def added(group: pa.Table) -> pa.Table:
+        numbers = sum(np.frombuffer(x.as_buffer(), np.float32).astype(np.float64) for x in group.column("numbers"))
+        return pa.table({"part": group.column("part")[:1], "numbers": pa.array([numbers.astype(np.float32).tobytes()], pa.binary())})
+
+    schema = "part long, numbers binary"
+    sums = rows.mapInArrow(parts, schema).withColumn("tasks", F.floor(F.spark_partition_id() / 256))
+    sums = sums.groupBy("part", "tasks").applyInArrow(added, schema).groupBy("part").applyInArrow(added, schema)
+    result = np.zeros(size)
+    for row in sums.collect():
+        result[row.part * width : (row.part + 1) * width] = np.frombuffer(row.numbers, np.float32)
+    return result

@@ -17,11 +17,10 @@ from pyspark.sql import functions as F
 
 from tripyard.llm import context_mixing
 from tripyard.llm.context_mixing import ORDERS, SLOTS, Mixer
-from tripyard.llm.frames import checkpointed, read_table, text_pieces
+from tripyard.llm.frames import checkpointed, read_table, summed, text_pieces
 from tripyard.llm.word_hashes import span_hashes, word_spans
 
 MOST_COMMON = 2_000_000  # words whose scores every task holds; a word among them has at least this share of all tokens
-PARTS = 1024  # of the context tables, when they are added up
 END = b"\n"  # the token after each text's last word; no word holds it
 
 
@@ -64,44 +63,33 @@ def _blocks(rows: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np
 def _tables(words: DataFrame) -> np.ndarray:
     """The context tables, added up over all words; their size doesn't depend on the words."""
 
-    def counted(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def counted(rows: Iterator[pa.RecordBatch]) -> np.ndarray:
         table = np.zeros((2, ORDERS, SLOTS), np.float32)
         for piece, data, ends in _blocks(rows):
             context_mixing.count(table, data, ends, piece.column("n").to_numpy())
-        parts = table.reshape(PARTS, -1)
-        used = np.flatnonzero(parts.any(axis=1))
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array([parts[i].tobytes() for i in used], pa.binary())], ["part", "counts"])
+        return table.reshape(-1)
 
-    def added(group: pa.Table) -> pa.Table:
-        total = sum(np.frombuffer(x.as_buffer(), np.float32).astype(np.float64) for x in group.column("counts"))
-        return pa.table({"part": group.column("part")[:1], "counts": pa.array([total.astype(np.float32).tobytes()], pa.binary())})
-
-    schema = "part long, counts binary"
-    table = np.zeros((PARTS, 2 * ORDERS * SLOTS // PARTS), np.float32)
-    for row in words.mapInArrow(counted, schema).groupBy("part").applyInArrow(added, schema).toLocalIterator():
-        table[row.part] = np.frombuffer(row.counts, np.float32)
-    return table.reshape(2, ORDERS, SLOTS)
+    return summed(words, counted, 2 * ORDERS * SLOTS).astype(np.float32).reshape(2, ORDERS, SLOTS)
 
 
 def _mixer(words: DataFrame, tables) -> Mixer:
     """Weights and refining table learned online by each task, and averaged by how much each has seen."""
 
-    def learned(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    start = Mixer.new()
+
+    def learned(rows: Iterator[pa.RecordBatch]) -> np.ndarray | None:
         mixer, seen = Mixer.new(), 0
         for piece, data, ends in _blocks(rows):
             times = piece.column("n").to_numpy()
             mixer.learn(tables.value, data, ends, times)
             seen += int(times.sum())
-        if seen:
-            values = [pa.array([x.tobytes()], pa.binary()) for x in (mixer.weights, mixer.seen - Mixer.new().seen)]
-            yield pa.RecordBatch.from_arrays([pa.array([seen]), *values], ["n", "weights", "seen"])
-
-    mixer, total, weights = Mixer.new(), 0, 0.0
-    for row in words.mapInArrow(learned, "n long, weights binary, seen binary").toLocalIterator():
-        weights = weights + row.n * np.frombuffer(row.weights).reshape(mixer.weights.shape)
-        mixer.seen += np.frombuffer(row.seen).reshape(mixer.seen.shape)
-        total += row.n
-    return Mixer(weights / total, mixer.seen) if total else mixer
+        return np.concatenate([[seen], seen * mixer.weights.ravel(), (mixer.seen - start.seen).ravel()]) if seen else None
+
+    seen, *sums = summed(words, learned, 1 + start.weights.size + start.seen.size)
+    if not seen:
+        return start
+    weights, table = np.split(np.array(sums), [start.weights.size])
+    return Mixer((weights / seen).reshape(start.weights.shape), start.seen + table.reshape(start.seen.shape))
 
 
 def _scored(words: DataFrame, tables, mixer: Mixer) -> DataFrame:
