@@ -12,7 +12,7 @@ Layout:
 * ``functions``   column expressions (durations, calendar parts, file names)
 * ``sources``     readers for landing files, raw landing tables and catalog tables
 * ``operators``   DataFrame -> DataFrame steps (cleaning, joins, profiling)
-* ``warehouse``   sinks, catalog helpers and data layout
+* ``warehouse``   sinks and catalog helpers
 * ``plans``       end-to-end jobs and reports built from the pieces above
 * ``streaming``   Structured Streaming ingest and live reports
 """

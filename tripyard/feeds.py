@@ -157,8 +157,8 @@ FHV = Feed(
 FEEDS = {f.name: f for f in (YELLOW, GREEN, FHV)}
 METERED = (YELLOW, GREEN)
 
-# Landing-file name pattern: feed prefix, yyyymm month, optional _NN shard.
-LANDING_FILE_PATTERN = r"((Yellow|Green|FHV)TaxiTripData_([0-9]{6})(_([0-9]{2}))?\.csv)"
+# Landing-file name pattern: feed prefix, yyyymm month, optional shard of two or more digits.
+LANDING_FILE_PATTERN = r"((Yellow|Green|FHV)TaxiTripData_([0-9]{6})(_([0-9]{2,}))?\.csv)"
 FEED_BY_PREFIX = {"Yellow": "yellow", "Green": "green", "FHV": "fhv"}
 
 

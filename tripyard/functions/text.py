@@ -10,14 +10,25 @@ def _c(x: str | Column) -> Column:
     return F.col(x) if isinstance(x, str) else x
 
 
+# The shapes of text that count as a number or a point in time; casts alone accept more ("1d", "10:00").
+NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+TIMESTAMP = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}([ T][0-9]{1,2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?)?$"
+
+
+def stripped(x: str | Column) -> Column:
+    """Text without the white space around it."""
+    return F.regexp_replace(_c(x), r"^\s+|\s+$", "")
+
+
 def fold_text(x: str | Column) -> Column:
-    """Trim surrounding white space and upper-case; null stays null."""
-    return F.upper(F.trim(_c(x)))
+    """Strip surrounding white space and upper-case; null stays null."""
+    return F.upper(stripped(x))
 
 
 def text_to_double(x: str | Column) -> Column:
     """Text to double; text that does not convert becomes null, never an error."""
-    return F.trim(_c(x)).try_cast("double")
+    text = stripped(x)
+    return F.when(text.rlike(NUMBER), text.try_cast("double"))
 
 
 def text_to_int(x: str | Column) -> Column:
@@ -29,4 +40,5 @@ def text_to_int(x: str | Column) -> Column:
 
 def text_to_timestamp(x: str | Column) -> Column:
     """Text to timestamp; unparseable text becomes null."""
-    return F.trim(_c(x)).try_cast("timestamp")
+    text = stripped(x)
+    return F.when(text.rlike(TIMESTAMP), text.try_cast("timestamp"))

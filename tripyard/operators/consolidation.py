@@ -11,8 +11,8 @@ key inside one task. After the drop list, though, a side contributes only a
 few columns, so each side is first counted per (key, surviving columns)
 with a map-side combine, the small count tables are joined, and each joined
 combination is expanded back to its multiplicity. Expansion is done in
-bounded chunks that are spread over tasks by chunk number, so a hot route-day
-does not land in one task.
+bounded chunks that are spread over tasks by all their columns and the chunk
+number, so a hot route-day does not land in one task.
 """
 
 from __future__ import annotations
@@ -98,10 +98,10 @@ def consolidate(
         "_c", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("_m") - 1) / chunk).cast("long")))
     )
     n = partitions or int(chunks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = chunks.repartition(n, *keys, "_c")
+    out_cols = keys + sides["fhv"] + sides["green"] + sides["yellow"]
+    spread = chunks.repartition(n, *out_cols, "_c")
     size = F.least(chunk, F.col("_m") - F.col("_c") * chunk)
     rows = spread.withColumn("_r", F.explode(F.sequence(F.lit(1).cast("long"), size)))
-    out_cols = keys + sides["fhv"] + sides["green"] + sides["yellow"]
     return rows.select(*out_cols)
 
 

@@ -231,7 +231,7 @@ def fact_month_upsert(
     """Load (feed, month) pairs into per-feed multi-month fact tables; count rows per month.
 
     Each feed's table is partitioned by landing month. A load overwrites only
-    its month's partition (dynamic partition overwrite), so other months stay
+    its month's partition, so other months stay
     untouched and loading a month again changes nothing. By default every
     landing month of every feed is loaded, newest first, and the default month
     is then loaded a second time.
@@ -246,8 +246,7 @@ def fact_month_upsert(
     for feed_name, month in loads:
         feed = FEEDS[feed_name]
         m = check_month(month)
-        fact = month_fact(spark, tables_dir, feed, m).withColumn("month", F.lit(m))
-        load_month(fact, path_join(root, feed.table))
+        load_month(month_fact(spark, tables_dir, feed, m), path_join(root, feed.table), m)
     parts = []
     for feed in FEEDS.values():
         path = path_join(root, feed.table)
@@ -264,12 +263,7 @@ def fact_month_upsert(
     return out
 
 
-def load_month(fact_with_month: DataFrame, path: str) -> None:
-    """Replace one landing month's partition of a multi-month fact table."""
-    (
-        fact_with_month.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("month")
-        .parquet(path)
-    )
+def load_month(fact: DataFrame, path: str, month: str) -> None:
+    """Replace one landing month's partition of a multi-month fact table, also by no rows."""
+    fact.write.mode("overwrite").parquet(path_join(path, f"month={month}"))
 

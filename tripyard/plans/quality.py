@@ -220,7 +220,7 @@ def trip_rejects(
             )
         )
     _union(parts).write.mode("errorifexists").partitionBy("feed").parquet(path)
-    stored = spark.read.parquet(path)
+    stored = spark.read.schema("file_name string, reason string, record string, feed string").parquet(path)
     return stored.groupBy("feed", "reason").agg(F.count(F.lit(1)).alias("rejected"))
 
 

@@ -31,16 +31,16 @@ from tripyard.functions.landing import file_name_of_path, month_of_file
 from tripyard.functions.trips import trip_seconds
 from tripyard.operators.bases import sort_report
 from tripyard.operators.cleaning import enrich_trips, fill_defaults, valid_trips
-from tripyard.session import use_utc
-from tripyard.sources.landing import SOURCE_FILE, TIMESTAMP_FORMAT, all_files_glob
+from tripyard.session import path_join, use_utc
+from tripyard.sources.landing import SOURCE_FILE, TIMESTAMP_FORMAT, all_files_glob, month_glob
 
 MONTH = "month"
 
 
 def feed_stream(
-    spark: SparkSession, feed: Feed, landing_root: str, max_files_per_trigger: int | None = None
+    spark: SparkSession, feed: Feed, landing_root: str, max_files_per_trigger: int | None = None, month: str | None = None
 ) -> DataFrame:
-    """Raw rows of a feed's landing files as they arrive, with ``source_file``."""
+    """Raw rows of a feed's landing files (of one month, if given) as they arrive, with ``source_file``."""
     reader = (
         spark.readStream.schema(feed.schema)
         .option("header", "true")
@@ -51,7 +51,7 @@ def feed_stream(
     )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    df = reader.csv(all_files_glob(landing_root, feed))
+    df = reader.csv(month_glob(landing_root, feed, month) if month else all_files_glob(landing_root, feed))
     return df.withColumn(SOURCE_FILE, file_name_of_path(F.col("_metadata.file_path")))
 
 
@@ -133,8 +133,7 @@ def base_trip_time_stream(
     """
     use_utc(spark)
     m = check_month(month)
-    trips = feed_stream(spark, FHV, landing_root, max_files_per_trigger)
-    trips = trips.filter(month_of_file(SOURCE_FILE) == F.lit(m)).select(
+    trips = feed_stream(spark, FHV, landing_root, max_files_per_trigger, m).select(
         F.col("Dispatching_base_number").alias("_licence"),
         trip_seconds(FHV.pickup, FHV.dropoff).alias("_seconds"),
     )
@@ -161,7 +160,10 @@ def _pickups(spark: SparkSession, landing_root: str, max_files_per_trigger: int
     parts = []
     for feed in FEEDS.values():
         s = feed_stream(spark, feed, landing_root, max_files_per_trigger)
-        parts.append(s.select(F.lit(feed.name).alias("feed"), F.col(feed.pickup).alias("pickup")))
+        end = F.add_months(F.to_date(month_of_file(SOURCE_FILE), "yyyyMM"), 1)
+        parts.append(s.select(
+            F.lit(feed.name).alias("feed"), F.col(feed.pickup).alias("pickup"),
+            (F.col(feed.pickup) < end).alias("in_time")))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -196,19 +198,38 @@ def hourly_window_counts(
 ) -> StreamingQuery:
     """Count trips per feed and hourly pickup window, dropping rows later than the watermark.
 
-    Closed windows are appended to ``result_path`` once; the state holds only
-    windows still open under the watermark.
+    Closed windows are written to ``result_path`` once, each batch to a folder of
+    its own that a repeated batch replaces; the state holds only windows still open
+    under the watermark. Trips without a pickup, or with one after the month of their
+    landing file, are left out, since a single wrong date would close all windows;
+    ``untimely_pickups_stream`` counts them.
     """
     use_utc(spark)
     counts = (
         _pickups(spark, landing_root, max_files_per_trigger)
+        .filter("in_time")
         .withWatermark("pickup", lateness)
         .groupBy("feed", F.window("pickup", "1 hour").alias("w"))
         .agg(F.count(F.lit(1)).alias("trips"))
         .select("feed", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "trips")
     )
 
-    def handler(df: DataFrame, _id: int) -> None:
-        df.write.mode("append").parquet(result_path)
+    def handler(df: DataFrame, batch: int) -> None:
+        df.write.mode("overwrite").parquet(path_join(result_path, f"batch={batch}"))
 
     return _start(counts, checkpoint, handler, mode="append", available_now=available_now)
+
+
+def untimely_pickups_stream(
+    spark: SparkSession,
+    landing_root: str,
+    result_path: str,
+    checkpoint: str,
+    max_files_per_trigger: int | None = None,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Count each feed's trips without a pickup or with one after the month of their landing file."""
+    use_utc(spark)
+    untimely = _pickups(spark, landing_root, max_files_per_trigger).filter("not coalesce(in_time, false)")
+    counts = untimely.groupBy("feed").agg(F.count(F.lit(1)).alias("trips"))
+    return _start(counts, checkpoint, _overwrite_result(result_path), mode="complete", available_now=available_now)

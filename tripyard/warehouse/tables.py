@@ -126,14 +126,28 @@ def publish_table(
     """Replace ``database.table`` in full with ``df``, stored below ``location``.
 
     The rows go to a new version folder first; the catalog entry moves to it
-    only after the write has completed. Returns the version folder.
+    only after the write has completed. An entry with the same columns is pointed
+    to the new folder, so that readers always find the table; one with others is
+    dropped and made anew. Returns the version folder.
     """
     path = new_version_path(location, table)
     df.write.mode("errorifexists").parquet(path)
-    register_table(spark, f"{database}.{table}", path, properties=properties, replace=True)
+    name = f"{database}.{table}"
+    if spark.catalog.tableExists(name) and _same_columns(spark.table(name), df):
+        spark.sql(f"ALTER TABLE {_ident(name)} SET LOCATION {_quote(path)}")
+        if properties:
+            props = ", ".join(f"{_quote(k)} = {_quote(v)}" for k, v in properties.items())
+            spark.sql(f"ALTER TABLE {_ident(name)} SET TBLPROPERTIES ({props})")
+        spark.catalog.refreshTable(name)
+    else:
+        register_table(spark, name, path, properties=properties, replace=True)
     return path
 
 
+def _same_columns(table: DataFrame, df: DataFrame) -> bool:
+    return [(f.name, f.dataType) for f in table.schema] == [(f.name, f.dataType) for f in df.schema]
+
+
 def table_facts(spark: SparkSession, name: str) -> dict:
     """Stable facts about a table: kind (MANAGED/EXTERNAL) and column count."""
     t = spark.catalog.getTable(name)
