@@ -12,12 +12,16 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripyard.feeds import DEFAULT_MONTH, DROPOFF, FHV, GREEN, PICKUP, YELLOW, Feed
+from tripyard.functions.landing import month_of_file
+from tripyard.functions.text import fold_text
 from tripyard.functions.trips import SHARED, trip_seconds
 from tripyard.operators import bases as base_ops
 from tripyard.operators import consolidation
+from tripyard.operators.cleaning import fill_defaults, valid_trips
 from tripyard.plans.facts import month_fact
 from tripyard.session import use_utc
 from tripyard.sources.json import RATE_CODE_SCHEMA, parse_json_lines
+from tripyard.sources.landing import SOURCE_FILE
 from tripyard.sources.tables import RawTables
 
 ALL_FEEDS = (YELLOW, GREEN, FHV)
@@ -265,6 +269,51 @@ def repeated_base_licences(spark: SparkSession, tables_dir: str) -> DataFrame:
     return base_ops.repeated_licences(RawTables(spark, tables_dir).bases())
 
 
+def fhv_zone_pair_shares(spark: SparkSession, tables_dir: str, month: str = DEFAULT_MONTH) -> DataFrame:
+    """Trips of each pickup-to-drop-off zone pair and their share of the month's for-hire trips.
+
+    The total is summed over the pairs, of which there are at most as many as zones squared.
+    """
+    pairs = month_fact(spark, tables_dir, FHV, month).groupBy("PickupLocationId", "DropLocationId").agg(F.count("*").alias("trips"))
+    return pairs.withColumn("share", F.col("trips") / F.sum("trips").over(Window.partitionBy()))
+
+
+def monthly_feed_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleaned trips per feed and landing month, and the change from the calendar month before."""
+    use_utc(spark)
+    parts = []
+    for feed in ALL_FEEDS:
+        raw = RawTables(spark, tables_dir).feed(feed, keep_source_file=True)
+        raw = raw.withColumn("month", month_of_file(SOURCE_FILE)).drop(SOURCE_FILE).filter("month is not null")
+        trips = fill_defaults(valid_trips(raw, feed), feed.defaults).distinct().groupBy("month").agg(F.count("*").alias("trips"))
+        months = raw.select("month").distinct().join(trips, "month", "left")
+        parts.append(months.select(F.lit(feed.name).alias("feed"), "month", F.coalesce("trips", F.lit(0)).cast("long").alias("trips")))
+    before = Window.partitionBy("feed").orderBy("month")
+    follows = F.add_months(F.to_date(F.lag("month").over(before), "yyyyMM"), 1) == F.to_date("month", "yyyyMM")
+    counts = parts[0].union(parts[1]).union(parts[2]).withColumn("earlier", F.when(follows, F.lag("trips").over(before)))
+    change = F.col("trips") - F.col("earlier")
+    return counts.select("feed", "month", "trips", change.alias("change"), F.when(F.col("earlier") > 0, change / F.col("earlier")).alias("growth"))
+
+
+def base_listing_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Changes of a licence's listed city, type or endorsement between its successive filing dates.
+
+    Values are compared as sets, without surrounding white space and letter case.
+    Records without a filing date that can be read are left out.
+    """
+    date = F.coalesce(*(F.when(F.col("filed_date").rlike(shape), F.try_to_date("filed_date", form)) for shape, form in (
+        ("^[0-9]{4}-[0-9]{2}-[0-9]{2}$", "yyyy-MM-dd"), ("^[0-9]{2}/[0-9]{2}/[0-9]{4}$", "MM/dd/yyyy"))))
+    fields = {"city": "address.city", "type": "type_of_base", "endorsement": "shl_endorsed"}
+    values = F.inline(F.array(*(F.struct(F.lit(name).alias("field"), fold_text(column).alias("value")) for name, column in fields.items())))
+    filed = RawTables(spark, tables_dir).bases().withColumn("filed_on", date).filter("filed_on is not null")
+    filed = filed.select(F.col("license_number").alias("licence"), "filed_on", values)
+    sets = filed.groupBy("licence", "field", "filed_on").agg(F.sort_array(F.collect_set(F.struct("value")))["value"].alias("new_values"))
+    before = Window.partitionBy("licence", "field").orderBy("filed_on")
+    pairs = sets.withColumn("previous_filed_on", F.lag("filed_on").over(before)).withColumn("old_values", F.lag("new_values").over(before))
+    return pairs.filter("previous_filed_on is not null and not (old_values <=> new_values)").select(
+        "licence", "field", "filed_on", "previous_filed_on", "old_values", "new_values")
+
+
 def _three_facts(spark: SparkSession, tables_dir: str, month: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     return (
         month_fact(spark, tables_dir, FHV, month),
