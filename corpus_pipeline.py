@@ -31,7 +31,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The ids, sources and token ids of the documents that are left."""
-    return byte_bpe.encode(docs.select("doc_id", "lang", "source", "text"), byte_bpe.vocabulary_path()).drop("text")
+    return byte_bpe.encode(docs.select("doc_id", "lang", "source", "text"), byte_bpe.vocabulary_path(), keep_text=False)
 
 
 STAGES = [

@@ -94,48 +94,63 @@ class _Encoder:
         return self.ids[_runs(self.ends[at], lengths)], total[np.cumsum([0, *map(len, parts)])]
 
 
-def encode(docs: DataFrame, vocabulary_file: str, text: str = "text", into: str = "token_ids") -> DataFrame:
+def _encoded(rows: Iterator[pa.RecordBatch], model: bytes, into: str) -> Iterator[pa.RecordBatch]:
+    """Replace the last column, ``_encoded``, by its texts' token ids."""
+    encoder = _Encoder(model)
+    for piece in text_pieces(rows, "_encoded"):
+        ids, ends = encoder.encode(piece.column("_encoded").to_pylist())
+        column = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids, pa.int32()))
+        yield pa.RecordBatch.from_arrays([*piece.columns[:-1], column], [*piece.schema.names[:-1], into])
+
+
+def _decoded(rows: Iterator[pa.RecordBatch], vocabulary: list[bytes], ids: str, into: str) -> Iterator[pa.RecordBatch]:
+    """Add the bytes of each list of ids."""
+    all_bytes = np.frombuffer(b"".join(vocabulary), np.uint8)
+    lengths = np.array([len(x) for x in vocabulary])
+    starts = np.cumsum(lengths) - lengths
+    for batch in rows:
+        for at in range(0, batch.num_rows, 1000):
+            piece = batch.slice(at, 1000)
+            lists = piece.column(ids)
+            flat = lists.flatten().to_numpy(zero_copy_only=False)
+            sizes = lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
+            ends = np.concatenate([[0], np.cumsum(lengths[flat])])[np.concatenate([[0], np.cumsum(sizes)])]
+            data = all_bytes[_runs(starts[flat], lengths[flat])]
+            column = pa.Array.from_buffers(
+                pa.binary(), len(lists), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(data)])
+            yield pa.RecordBatch.from_arrays([*piece.columns, column], [*piece.schema.names, into])
+
+
+def encode(
+    docs: DataFrame, vocabulary_file: str, text: str = "text", into: str = "token_ids", decoded: str | None = None, keep_text: bool = True
+) -> DataFrame:
     """Add the token ids of each whole text, as ``array<int>``.
 
-    A null or empty text has no ids. A column that already has the new column's
-    name is replaced. Special tokens are ordinary text here.
+    ``decoded`` names a further column for the bytes that the ids stand for, which
+    are decoded where they were encoded. Without ``keep_text`` the texts themselves
+    are left out of the result. A null or empty text has no ids. Columns
+    that already have a new column's name are replaced. Special tokens are ordinary
+    text here.
     """
-    docs = docs.drop(into)
-    model = sentencepiece_model(read_ranks(vocabulary_file))
+    rows = docs.drop(into, *([decoded] if decoded else [])).withColumn("_encoded", F.col(text))
+    rows = rows if keep_text else rows.drop(text)
+    vocabulary = read_ranks(vocabulary_file)
+    model = sentencepiece_model(vocabulary)
 
-    def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _Encoder(model)
-        for piece in text_pieces(rows, "_encoded"):
-            ids, ends = encoder.encode(piece.column("_encoded").to_pylist())
-            column = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids, pa.int32()))
-            yield pa.RecordBatch.from_arrays([*piece.columns[:-1], column], [*piece.schema.names[:-1], into])
+    def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = _encoded(parts, model, into)
+        return _decoded(found, vocabulary, into, decoded) if decoded else found
 
-    rows = docs.select("*", F.col(text).alias("_encoded"))
-    return rows.mapInArrow(batches, docs.withColumn(into, F.lit(None).cast("array<int>")).schema)
+    result = rows.drop("_encoded").withColumn(into, F.lit(None).cast("array<int>"))
+    return rows.mapInArrow(batches, (result.withColumn(decoded, F.lit(None).cast("binary")) if decoded else result).schema)
 
 
 def decode(tokens: DataFrame, vocabulary_file: str, ids: str = "token_ids", into: str = "decoded") -> DataFrame:
     """Add the bytes that each list of token ids stands for; null lists count as empty."""
     tokens = tokens.drop(into)
     vocabulary = read_ranks(vocabulary_file)
-
-    def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        all_bytes = np.frombuffer(b"".join(vocabulary), np.uint8)
-        lengths = np.array([len(x) for x in vocabulary])
-        starts = np.cumsum(lengths) - lengths
-        for batch in rows:
-            for at in range(0, batch.num_rows, 1000):
-                piece = batch.slice(at, 1000)
-                lists = piece.column(ids)
-                flat = lists.flatten().to_numpy(zero_copy_only=False)
-                sizes = lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
-                ends = np.concatenate([[0], np.cumsum(lengths[flat])])[np.concatenate([[0], np.cumsum(sizes)])]
-                data = all_bytes[_runs(starts[flat], lengths[flat])]
-                column = pa.Array.from_buffers(
-                    pa.binary(), len(lists), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(data)])
-                yield pa.RecordBatch.from_arrays([*piece.columns, column], [*piece.schema.names, into])
-
-    return tokens.mapInArrow(batches, tokens.withColumn(into, F.lit(None).cast("binary")).schema)
+    return tokens.mapInArrow(
+        lambda rows: _decoded(rows, vocabulary, ids, into), tokens.withColumn(into, F.lit(None).cast("binary")).schema)
 
 
 def vocabulary_path(folder: str | None = None) -> str:
@@ -146,8 +161,7 @@ def vocabulary_path(folder: str | None = None) -> str:
 def token_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Encode and decode every document; report token counts and digests of ids and bytes."""
     docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
-    path = vocabulary_path()
-    coded = decode(encode(docs, path).select("doc_id", "token_ids"), path)
+    coded = encode(docs, vocabulary_path(), decoded="decoded", keep_text=False)
     return coded.select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
