@@ -26,9 +26,9 @@ from tripyard.llm.word_hashes import word_hashes
 SLICE = 5_000  # benchmark items that are handled together, on average
 HALF = 32  # words in half a passage; passages overlap by half
 RANK, SPARE = 192, 16  # dimensions of the latent space, and further ones while it is fitted
-COMMON = 0.02  # terms that are in a larger share of all half passages have no weight,
+COMMON = 0.02  # terms that occur more often in a half passage, on average, have no weight,
 KEPT = 8  # unless they are among so many rarest of an item
-CLOSE = 0.5  # least cosine of a pair that is checked, times that of a passage which holds the item among other words
+CLOSE = 0.6  # least cosine of a pair that is checked, times that of a passage which holds the item among other words
 SHARED, ANSWER_SHARED = 0.6, 0.5  # least share of an item's words, and of its last third's, in the common subsequence
 SHORT = 8  # items with fewer words must be there in full
 
@@ -74,14 +74,13 @@ def _added(texts: DataFrame, part: Callable[[pa.Array], np.ndarray], size: int)
 
 
 def _weighted(texts: DataFrame, ids: list, words: list[np.ndarray]) -> Items:
-    """The items with their terms' inverse frequencies in the half passages of all texts."""
+    """The items with their terms' inverse frequencies in all texts."""
     terms = np.unique(np.concatenate(words))
     items = Items(ids, words, terms, np.ones(len(terms)), np.ones(len(terms)))
 
     def held(part: pa.Array) -> np.ndarray:
-        *_, halves, passage, term = items.hits(part)
-        pairs = np.unique(passage * len(items.terms) + term)
-        return np.concatenate([np.bincount(pairs % len(items.terms), minlength=len(items.terms)), [halves[-1]]])
+        _, _, halves, _, term = items.hits(part)
+        return np.concatenate([np.bincount(term, minlength=len(items.terms)), [halves[-1]]])
 
     counts = _added(texts, held, len(items.terms) + 1)
     items.rarity = np.log((counts[-1] + 1) / (counts[:-1] + 1)) + 0.1
@@ -102,28 +101,25 @@ def _latent(texts: DataFrame, items: Items) -> np.ndarray:
     basis = np.random.default_rng(12).normal(size=(len(items.terms), size)).astype(np.float32)
     own = items.matrix()
 
-    for _ in range(2):
-        def product(part: pa.Array, basis: np.ndarray = basis) -> np.ndarray:
-            """The passages' matrix, transposed, times itself, times the basis; then its squared length."""
-            *_, passage, term = items.hits(part)
-            cells, counts = np.unique((passage // 2) * len(items.terms) + term, return_counts=True)
-            if not len(cells):
-                return np.zeros(basis.size + 1)
-            row, term = np.divmod(cells, len(items.terms))
-            value = (counts * items.weights[term]).astype(np.float32)
-            _, first, at = np.unique(row, return_index=True, return_inverse=True)
-            value /= np.sqrt(np.add.reduceat(value**2, first))[at]
-            shadow = np.add.reduceat(basis[term] * value[:, None], first)
-            order = np.argsort(term, kind="stable")
-            used, start = np.unique(term[order], return_index=True)
-            result = np.zeros(basis.shape, np.float32)
-            result[used] = np.add.reduceat(shadow[at[order]] * value[order][:, None], start)
-            return np.concatenate([result.ravel(), [len(first)]])
-
-        total = _added(texts, product, basis.size + 1)
-        total = total[:-1].reshape(basis.shape) + max(total[-1], 1) / len(own) * (own.T @ (own @ basis))
-        basis = np.linalg.svd(total, full_matrices=False)[0].astype(np.float32)
-    return basis[:, :RANK]
+
+    def product(part: pa.Array) -> np.ndarray:
+        """The passages' matrix, transposed, times itself, times the basis; then the number of passages."""
+        *_, passage, term = items.hits(part)
+        if not len(term):
+            return np.zeros(basis.size + 1)
+        value = items.weights[term].astype(np.float32)
+        _, first, at = np.unique(passage // 2, return_index=True, return_inverse=True)
+        value /= np.sqrt(np.add.reduceat(value**2, first))[at]
+        shadow = np.add.reduceat(basis[term] * value[:, None], first)
+        order = np.argsort(term, kind="stable")
+        used, start = np.unique(term[order], return_index=True)
+        result = np.zeros(basis.shape, np.float32)
+        result[used] = np.add.reduceat(shadow[at[order]] * value[order][:, None], start)
+        return np.concatenate([result.ravel(), [len(first)]])
+
+    total = _added(texts, product, basis.size + 1)
+    total = total[:-1].reshape(basis.shape) + max(total[-1], 1) / len(own) * (own.T @ (own @ basis))
+    return np.linalg.svd(total, full_matrices=False)[0][:, :RANK].astype(np.float32)
 
 
 def _missing(masks: dict[int, int], length: int, words: list[int]) -> int:
