@@ -25,12 +25,13 @@ from tripyard.llm.word_hashes import word_hashes
 
 SLICE = 5_000  # benchmark items that are handled together, on average
 HALF = 32  # words in half a passage; passages overlap by half
-RANK, SPARE = 192, 16  # dimensions of the latent space, and further ones while it is fitted
+RANK, SPARE = 96, 8  # dimensions of the latent space, and further ones while it is fitted
 COMMON = 0.02  # terms that occur more often in a half passage, on average, have no weight,
 KEPT = 8  # unless they are among so many rarest of an item
 CLOSE = 0.6  # least cosine of a pair that is checked, times that of a passage which holds the item among other words
 SHARED, ANSWER_SHARED = 0.6, 0.5  # least share of an item's words, and of its last third's, in the common subsequence
 SHORT = 8  # items with fewer words must be there in full
+PIECE = 1 << 18  # bytes of text whose terms are multiplied at a time
 
 
 @dataclass
@@ -68,7 +69,7 @@ def _added(texts: DataFrame, part: Callable[[pa.Array], np.ndarray], size: int)
     """The sum over all texts of ``part(texts)``, an array of ``size`` numbers."""
 
     def total(rows: Iterator[pa.RecordBatch]) -> np.ndarray:
-        return sum((part(piece.column("text")) for piece in text_pieces(rows, "text")), np.zeros(size))
+        return sum((part(piece.column("text")) for piece in text_pieces(rows, "text", PIECE)), np.zeros(size))
 
     return summed(texts.select("text"), total, size)
 
