@@ -132,15 +132,24 @@ def train(docs: DataFrame, labels: DataFrame, most: int = MOST_LABELLED) -> Mode
     for toxic in (0, 1):
         part = labels.filter(F.col("toxic") == toxic).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
         sample = part if sample is None else sample.union(part)
-    rows = docs.select("doc_id", "text").join(sample, "doc_id").select("doc_id", "toxic", "text").toArrow()
-    order = np.argsort(rows.column("doc_id").to_numpy(), kind="stable")
-    toxic = rows.column("toxic").to_numpy()[order].astype(int)
-    texts = pc.fill_null(rows.column("text"), "").take(order).to_pylist()
-    read = np.bincount(toxic, minlength=2)
-    if not read.all():
-        return Model(np.zeros(BUCKETS, np.float32), -50.0)
-    weights = np.array([counts[0], counts[1] * TOXIC_COUNTS]) / read
-    return fit(texts, toxic, weights[toxic] * len(toxic) / (counts[0] + counts[1]))
+    rows = docs.select("doc_id", "text").join(sample, "doc_id").select("doc_id", "toxic", "text")
+
+    def fitted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The model of the whole sample, which one task holds."""
+        parts = [*batches]
+        model = Model(np.zeros(BUCKETS, np.float32), -50.0)
+        if parts:
+            table = pa.Table.from_batches(parts).sort_by([("doc_id", "ascending"), ("text", "ascending")])
+            toxic = table.column("toxic").to_numpy().astype(int)
+            read = np.bincount(toxic, minlength=2)
+            if read.all():
+                weights = np.array([counts[0], counts[1] * TOXIC_COUNTS]) / read
+                texts = pc.fill_null(table.column("text"), "").to_pylist()
+                model = fit(texts, toxic, weights[toxic] * len(toxic) / (counts[0] + counts[1]))
+        yield pa.RecordBatch.from_arrays([pa.array([model.weights.tobytes()], pa.binary()), pa.array([model.bias])], ["weights", "bias"])
+
+    found = rows.repartition(1).mapInArrow(fitted, "weights binary, bias double").collect()
+    return Model(np.frombuffer(found[0].weights, np.float32), found[0].bias) if found else Model(np.zeros(BUCKETS, np.float32), -50.0)
 
 
 def score(docs: DataFrame, model: Model) -> DataFrame:
