@@ -5,9 +5,10 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
-from tripyard.llm import language_model
+from tripyard.llm import context_mixing, language_model
 from tripyard.llm.language_model import text_log_probabilities
 
 
@@ -44,6 +45,16 @@ def test_scores(spark, monkeypatch):
     assert max(r.bits_per_byte for r in held_out) < 3 < found[0][155].bits_per_byte
 
 
+def test_very_frequent_words():
+    data, ends = np.frombuffer(b"the a ", np.uint8), np.array([0, 4, 6])
+    table = np.zeros((2, context_mixing.ORDERS, context_mixing.SLOTS), np.float32)
+    context_mixing.count(table, data, ends, np.array([10**9, 3]))
+    mixer = context_mixing.Mixer.new()
+    mixer.learn(table, data, ends, np.array([10**9, 3]))
+    often, seldom = mixer.chances(table, data, ends)
+    assert -1 < often < 0 and -20 < seldom < often
+
+
 def test_empty(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert text_log_probabilities(docs, "true").count() == 0

@@ -45,10 +45,6 @@ def bits(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np
     return bit.astype(np.int64), slots.astype(np.int64), word
 
 
-def stretch(p: np.ndarray) -> np.ndarray:
-    return np.log(p / (1 - p))
-
-
 def squash(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-x))
 
@@ -71,7 +67,7 @@ class Mixer:
         if own is not None:
             zeros, ones = np.maximum(zeros - (own == 0), 0), np.maximum(ones - own, 0)
         met = zeros[0] + ones[0]
-        return stretch((ones + 0.05) / (zeros + ones + 0.1)), np.minimum(np.log2(met + 1), GATES - 1).astype(int)
+        return np.log((ones + 0.05) / (zeros + 0.05)), np.minimum(np.log2(met + 1), GATES - 1).astype(int)
 
     def refined(self, mixed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         step = np.rint((np.clip(mixed, -8, 8) + 8) * (STEPS - 1) / 16).astype(int)
