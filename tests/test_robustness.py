@@ -6,7 +6,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from tripyard.feeds import FHV, YELLOW
+from tripyard.feeds import FHV, GREEN, YELLOW
 from tripyard.functions.text import fold_text, text_to_double, text_to_timestamp
 from tripyard.operators.consolidation import consolidate
 from tripyard.plans import catalog, quality
@@ -83,8 +83,6 @@ def test_month_reloaded_without_rows(spark, tmp_dir):
 def test_no_rejects(spark, tmp_dir):
     for feed, table in ((YELLOW, "yellow_feed"), (FHV, "fhv_feed")):
         spark.createDataFrame([], feed.schema).withColumn("source_file", F.lit("")).write.parquet(f"{tmp_dir}/{table}.parquet")
-    from tripyard.feeds import GREEN
-
     spark.createDataFrame([], GREEN.schema).withColumn("source_file", F.lit("")).write.parquet(f"{tmp_dir}/green_feed.parquet")
     assert quality.trip_rejects(spark, tmp_dir).collect() == []
 
@@ -119,6 +117,28 @@ def test_wrong_dates_close_no_windows(spark, tmp_dir):
     assert [(r.feed, r.trips) for r in spark.read.parquet(untimely).collect()] == [("fhv", 1)]
 
 
+def test_every_trip_is_accounted_for(spark, tmp_dir):
+    inbox, result, progress = (os.path.join(tmp_dir, x) for x in ("in", "out", "progress"))
+    os.makedirs(inbox)
+    with open(os.path.join(inbox, "GreenTaxiTripData_201812.csv"), "w") as f:
+        f.write("\t".join(GREEN.columns) + "\n")
+    with open(os.path.join(inbox, "YellowTaxiTripData_201901.csv"), "w") as f:
+        f.write(",".join(YELLOW.columns) + "\n" + ",".join("2019-01-31 10:00:00" if c == YELLOW.pickup else "" for c in YELLOW.columns) + "\n")
+    # Made-up pickups: an older month after a newer one, one in a closed window, and one with a wrong date.
+    for n, pickup in enumerate(["2018-12-03", "2018-12-20", "2018-11-29", "2018-12-21", "2089-01-01"]):
+        write_shards(inbox, "201811" if "-11-" in pickup else "201812", [n], f"{pickup} 10:00:00")
+        for lateness in ("6 hours", "2 months"):
+            ingest.hourly_window_counts(spark, inbox, result + lateness[0], progress + lateness[0], lateness).awaitTermination()
+    for lateness, expected in (("6 hours", (2, 1, 1)), ("2 months", (0, 4, 0))):
+        paths = result + lateness[0], progress + lateness[0]
+        windows = ingest.read_hourly_windows(spark, *paths).filter("feed = 'fhv'").collect()
+        late = {r.feed: r.trips for r in ingest.late_trips(spark, inbox, *paths).collect()}
+        closed, still_open = (sum(r.trips for r in windows if r.closed == x) for x in (True, False))
+        assert (closed, still_open, late["fhv"]) == expected and late["yellow"] == 0
+    ingest.untimely_pickups_stream(spark, inbox, result, progress).awaitTermination()
+    assert [(r.feed, r.trips) for r in spark.read.parquet(result).collect()] == [("fhv", 1)]
+
+
 @pytest.mark.parametrize("month", ["2018", "201813"])
 def test_month_must_exist(spark, tmp_dir, month):
     with pytest.raises(ValueError):

@@ -14,16 +14,20 @@ where it stopped and never reads a file twice.
   Spark's checkpointed state and rewrite their small result table in full
   after every batch (complete output mode).
 * ``hourly_window_counts`` counts trips per hourly pickup window with an
-  event-time watermark; rows arriving after the watermark passed their
-  window are dropped, and closed windows are appended once.
+  event-time watermark for each feed; rows arriving after their feed's watermark
+  passed their window are dropped, and closed windows are appended once.
+  ``read_hourly_windows`` returns these and the windows still open, and
+  ``late_trips`` counts the rows that were dropped.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
 from tripyard.feeds import DEFAULT_MONTH, FEEDS, FHV, Feed, check_month
@@ -41,16 +45,21 @@ def feed_stream(
     spark: SparkSession, feed: Feed, landing_root: str, max_files_per_trigger: int | None = None, month: str | None = None
 ) -> DataFrame:
     """Raw rows of a feed's landing files (of one month, if given) as they arrive, with ``source_file``."""
+    reader = spark.readStream
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return _landed(reader, feed, landing_root, month)
+
+
+def _landed(reader: DataFrameReader | DataStreamReader, feed: Feed, landing_root: str, month: str | None = None) -> DataFrame:
     reader = (
-        spark.readStream.schema(feed.schema)
+        reader.schema(feed.schema)
         .option("header", "true")
         .option("sep", feed.sep)
         .option("timestampFormat", TIMESTAMP_FORMAT)
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
     )
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     df = reader.csv(month_glob(landing_root, feed, month) if month else all_files_glob(landing_root, feed))
     return df.withColumn(SOURCE_FILE, file_name_of_path(F.col("_metadata.file_path")))
 
@@ -156,18 +165,15 @@ def read_base_trip_time(spark: SparkSession, result_path: str) -> DataFrame:
     return sort_report(out, ["AddressCity", "BaseType"])
 
 
+def _feed_pickups(rows: DataFrame, feed: Feed) -> DataFrame:
+    end = F.add_months(F.to_date(month_of_file(SOURCE_FILE), "yyyyMM"), 1)
+    return rows.select(
+        F.lit(feed.name).alias("feed"), F.col(feed.pickup).alias("pickup"), (F.col(feed.pickup) < end).alias("in_time"))
+
+
 def _pickups(spark: SparkSession, landing_root: str, max_files_per_trigger: int | None) -> DataFrame:
-    parts = []
-    for feed in FEEDS.values():
-        s = feed_stream(spark, feed, landing_root, max_files_per_trigger)
-        end = F.add_months(F.to_date(month_of_file(SOURCE_FILE), "yyyyMM"), 1)
-        parts.append(s.select(
-            F.lit(feed.name).alias("feed"), F.col(feed.pickup).alias("pickup"),
-            (F.col(feed.pickup) < end).alias("in_time")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    parts = [_feed_pickups(feed_stream(spark, f, landing_root, max_files_per_trigger), f) for f in FEEDS.values()]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def daily_pickups_stream(
@@ -187,6 +193,18 @@ def daily_pickups_stream(
                   available_now=available_now)
 
 
+class FeedQueries(list[StreamingQuery]):
+    """The running queries of several feeds."""
+
+    def awaitTermination(self) -> None:
+        for query in self:
+            query.awaitTermination()
+
+    def stop(self) -> None:
+        for query in self:
+            query.stop()
+
+
 def hourly_window_counts(
     spark: SparkSession,
     landing_root: str,
@@ -195,8 +213,13 @@ def hourly_window_counts(
     lateness: str = "6 hours",
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
-) -> StreamingQuery:
-    """Count trips per feed and hourly pickup window, dropping rows later than the watermark.
+) -> FeedQueries:
+    """Count trips per feed and hourly pickup window, dropping rows later than the feed's watermark.
+
+    Each feed has a query and a watermark of its own, so that no feed closes another's
+    windows. The watermark stays ``lateness`` behind the feed's newest pickup: where
+    files arrive out of order, ``lateness`` must cover the time between the pickups of
+    an early file and those of the oldest one that follows it.
 
     Closed windows are written to ``result_path`` once, each batch to a folder of
     its own that a repeated batch replaces; the state holds only windows still open
@@ -205,19 +228,52 @@ def hourly_window_counts(
     ``untimely_pickups_stream`` counts them.
     """
     use_utc(spark)
-    counts = (
-        _pickups(spark, landing_root, max_files_per_trigger)
-        .filter("in_time")
-        .withWatermark("pickup", lateness)
-        .groupBy("feed", F.window("pickup", "1 hour").alias("w"))
-        .agg(F.count(F.lit(1)).alias("trips"))
-        .select("feed", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "trips")
-    )
 
-    def handler(df: DataFrame, batch: int) -> None:
-        df.write.mode("overwrite").parquet(path_join(result_path, f"batch={batch}"))
+    def start(feed: Feed) -> StreamingQuery:
+        counts = (
+            _feed_pickups(feed_stream(spark, feed, landing_root, max_files_per_trigger), feed)
+            .filter("in_time")
+            .withWatermark("pickup", lateness)
+            .groupBy("feed", F.window("pickup", "1 hour").alias("w"))
+            .agg(F.count(F.lit(1)).alias("trips"))
+            .select("feed", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "trips")
+        )
+
+        def handler(df: DataFrame, batch: int) -> None:
+            df.write.mode("overwrite").parquet(path_join(result_path, f"batch={feed.name}-{batch}"))
+
+        return _start(counts, path_join(checkpoint, feed.name), handler, mode="append", available_now=available_now)
+
+    return FeedQueries(start(feed) for feed in FEEDS.values())
+
+
+def read_hourly_windows(spark: SparkSession, result_path: str, checkpoint: str) -> DataFrame:
+    """All windows that ``hourly_window_counts`` has counted, with ``closed``; false where trips may still be added.
 
-    return _start(counts, checkpoint, handler, mode="append", available_now=available_now)
+    Open windows are read from the queries' state, so none of them may be running.
+    """
+    schema = "feed string, window_start timestamp, window_end timestamp, trips bigint"
+    found = [spark.read.schema(schema).parquet(result_path).drop("batch").withColumn("closed", F.lit(True))]
+    for feed in FEEDS.values():
+        state = spark.read.format("statestore").load(path_join(checkpoint, feed.name))
+        window = next(f.name for f in state.schema["key"].dataType if isinstance(f.dataType, T.StructType))
+        found.append(state.select(
+            F.lit(feed.name).alias("feed"), F.col("key")[window]["start"].alias("window_start"),
+            F.col("key")[window]["end"].alias("window_end"), F.col("value")["count"].alias("trips"), F.lit(False).alias("closed")))
+    return reduce(DataFrame.unionByName, found)
+
+
+def late_trips(spark: SparkSession, landing_root: str, result_path: str, checkpoint: str) -> DataFrame:
+    """Per feed, the trips that came after their window had closed and are in no count.
+
+    They are the landed trips, without untimely ones, that no window holds; so all
+    landed files must have been read, and no query may be running.
+    """
+    use_utc(spark)
+    landed = reduce(DataFrame.unionByName, [_feed_pickups(_landed(spark.read, f, landing_root), f) for f in FEEDS.values()])
+    trips = landed.filter("in_time").select("feed", F.lit(1).cast("long").alias("trips"))
+    counted = read_hourly_windows(spark, result_path, checkpoint).select("feed", (-F.col("trips")).alias("trips"))
+    return trips.unionByName(counted).groupBy("feed").agg(F.sum("trips").alias("trips"))
 
 
 def untimely_pickups_stream(
