@@ -8,7 +8,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from tripyard.llm import context_mixing, language_model
+from tripyard.llm import context_counts, language_model
 from tripyard.llm.language_model import text_log_probabilities
 
 
@@ -30,8 +30,10 @@ def test_scores(spark, monkeypatch):
     counts = Counter(x for i, t in enumerate(texts) if i == 8 or i % 5 for x in tokens(t))
     total, distinct = sum(counts.values()), len(counts)
     found = []
-    for most in (language_model.MOST_COMMON, 20):
-        monkeypatch.setattr(language_model, "MOST_COMMON", most)
+    for keys, size in ((context_counts.BUCKET_KEYS, language_model.PIECE_BYTES), (500, 2_000)):
+        monkeypatch.setattr(context_counts, "BUCKET_KEYS", keys)
+        monkeypatch.setattr(language_model, "PIECE_BYTES", size)
+        monkeypatch.setattr(language_model, "PIECE_LETTERS", size)
         rows = {r.doc_id: r for r in text_log_probabilities(docs, "doc_id % 5 <> 0").collect()}
         assert len(rows) == len(texts)
         for i, text in enumerate(texts):
@@ -46,15 +48,18 @@ def test_scores(spark, monkeypatch):
 
 
 def test_very_frequent_words():
-    data, ends = np.frombuffer(b"the a ", np.uint8), np.array([0, 4, 6])
-    table = np.zeros((2, context_mixing.ORDERS, context_mixing.SLOTS), np.float32)
-    context_mixing.count(table, data, ends, np.array([10**9, 3]))
-    mixer = context_mixing.Mixer.new()
-    mixer.learn(table, data, ends, np.array([10**9, 3]))
-    often, seldom = mixer.chances(table, data, ends)
+    counts, before = np.array([[10**9, 3], [10**9, 0]]), np.array([[10**9 + 3] * 2, [10**9, 10**9]])
+    often, seldom = np.log10(context_counts.chances(np.array([1e-3, 1e-300]), counts, before, [1.0, 20.0]))
     assert -1 < often < 0 and -20 < seldom < often
 
 
+def test_every_context_is_counted():
+    """Contexts of any number keep their own counts."""
+    items = np.arange(3_000_000, dtype=np.uint64)
+    keys = context_counts.contexts(items, np.array([0]), 2)
+    assert len(np.unique(keys)) == keys.size
+
+
 def test_empty(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert text_log_probabilities(docs, "true").count() == 0

@@ -1,9 +1,8 @@
-"""How likely texts are under a model of the corpus: words spelled bit by bit by mixed contexts.
+"""How likely texts are under a model of the corpus.
 
-Every distinct word is counted over all training texts. The counts train the context
-tables, then the mixing weights, and the model scores each distinct word once. Texts
-get the sums of their words' scores: those of common words where the text lies, the
-rest by a join.
+A word's chance follows from how often it occurs, mixed with the chance of the word's spelling, letter by letter, from how the corpus's
+distinct words go on after the last one to four letters and after all of them. All
+counts are exact, and their tables grow with the corpus.
 """
 
 from __future__ import annotations
@@ -12,16 +11,23 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripyard.llm import context_mixing
-from tripyard.llm.context_mixing import ORDERS, SLOTS, Mixer
-from tripyard.llm.frames import checkpointed, read_table, summed, text_pieces
-from tripyard.llm.word_hashes import span_hashes, word_spans
+from tripyard.llm.context_counts import PACKED, bucket_count, chances, contexts, item_keys, packed, totals, with_totals
+from tripyard.llm.frames import checkpointed, read_table, text_pieces
+from tripyard.llm.word_hashes import mix, span_hashes, word_spans
 
-MOST_COMMON = 2_000_000  # words whose scores every task holds; a word among them has at least this share of all tokens
 END = b"\n"  # the token after each text's last word; no word holds it
+START = np.uint64(1)  # the mark before each text's first word, and before each word's first letter
+PIECE_BYTES, PIECE_LETTERS = 1 << 22, 1 << 18
+WORDS_BEFORE, LETTERS_BEFORE = 0, 4
+WORD_STRENGTHS: list[float] = []  # after the words before
+LETTER_STRENGTHS = [256.0, 30.0, 10.0, 5.0, 3.0, 2.0]  # after no letter, the last one to four, and all
+
+
+def _token(word: bytes) -> np.uint64:
+    return span_hashes(np.frombuffer(word, np.uint8), np.array([0]), np.array([len(word)]))[0]
 
 
 def _distinct(piece: pa.RecordBatch) -> tuple[pa.Array, np.ndarray]:
@@ -42,7 +48,7 @@ def _vocabulary(texts: DataFrame) -> DataFrame:
     """``word`` and ``n``, its count in training texts, for every distinct token of all texts."""
 
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in text_pieces(rows, "text"):
+        for piece in text_pieces(rows, "text", PIECE_BYTES):
             words, counts = _distinct(piece)
             trained = int(piece.column("training").to_numpy(zero_copy_only=False).sum())
             yield pa.RecordBatch.from_arrays(
@@ -51,88 +57,83 @@ def _vocabulary(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(batches, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def _blocks(rows: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
-    """Runs of rows, with the bytes of their words and where each word starts and ends."""
-    for piece in text_pieces(rows, "word", context_mixing.BLOCK):
-        _, offsets, data = piece.column("word").buffers()
-        at = piece.column("word").offset
-        ends = np.frombuffer(offsets, np.int32)[at : at + len(piece) + 1].astype(np.int64)
-        yield piece, np.frombuffer(data, np.uint8)[ends[0] : ends[-1]], ends - ends[0]
-
-
-def _tables(words: DataFrame) -> np.ndarray:
-    """The context tables, added up over all words; their size doesn't depend on the words."""
-
-    def counted(rows: Iterator[pa.RecordBatch]) -> np.ndarray:
-        table = np.zeros((2, ORDERS, SLOTS), np.float32)
-        for piece, data, ends in _blocks(rows):
-            context_mixing.count(table, data, ends, piece.column("n").to_numpy())
-        return table.reshape(-1)
-
-    return summed(words, counted, 2 * ORDERS * SLOTS).astype(np.float32).reshape(2, ORDERS, SLOTS)
-
-
-def _mixer(words: DataFrame, tables) -> Mixer:
-    """Weights and refining table learned online by each task, and averaged by how much each has seen."""
-
-    start = Mixer.new()
-
-    def learned(rows: Iterator[pa.RecordBatch]) -> np.ndarray | None:
-        mixer, seen = Mixer.new(), 0
-        for piece, data, ends in _blocks(rows):
-            times = piece.column("n").to_numpy()
-            mixer.learn(tables.value, data, ends, times)
-            seen += int(times.sum())
-        return np.concatenate([[seen], seen * mixer.weights.ravel(), (mixer.seen - start.seen).ravel()]) if seen else None
-
-    seen, *sums = summed(words, learned, 1 + start.weights.size + start.seen.size)
-    if not seen:
-        return start
-    weights, table = np.split(np.array(sums), [start.weights.size])
-    return Mixer((weights / seen).reshape(start.weights.shape), start.seen + table.reshape(start.seen.shape))
-
-
-def _scored(words: DataFrame, tables, mixer: Mixer) -> DataFrame:
-    """``key`` (the word's hash), ``n``, and ``chance``: log10 of the model's chance of the word."""
-
-    def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece, data, ends in _blocks(rows):
-            bare = np.where(data[ends[1:] - 1] == 32, ends[1:] - 1, ends[1:])
-            keys = span_hashes(data, ends[:-1], bare).view(np.int64)
-            chances = mixer.chances(tables.value, data, ends)
-            yield pa.RecordBatch.from_arrays([pa.array(keys), piece.column("n"), pa.array(chances)], ["key", "n", "chance"])
-
-    return words.mapInArrow(batches, "key long, n long, chance double")
-
-
-def _summed(texts: DataFrame, common) -> DataFrame:
-    """Each text's token count, sums over its common words, and the keys of all its other ones."""
+def _spelled(words: DataFrame, letters: int, buckets: int) -> DataFrame:
+    """Each word's context and log10 of its spelling's chance, packed for so many buckets."""
+
+    def together(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in text_pieces(rows, "word", PIECE_LETTERS):
+            _, offsets, data = piece.column("word").buffers()
+            ends = np.frombuffer(offsets, np.int32)[piece.column("word").offset :][: len(piece) + 1].astype(np.int64)
+            trained = (piece.column("n").to_numpy() > 0).astype(np.int64)
+            parts = [np.frombuffer(data, np.uint8)[ends[0] : ends[-1]], ends - ends[0], trained]
+            yield pa.RecordBatch.from_arrays([pa.array([x.tobytes()], pa.binary()) for x in parts], ["letters", "ends", "trained"])
+
+    def asked(row: dict) -> tuple[np.ndarray, np.ndarray]:
+        data, ends, trained = (np.frombuffer(row[c].as_buffer(), t) for c, t in (("letters", np.uint8), ("ends", np.int64), ("trained", np.int64)))
+        lengths = np.diff(ends)
+        first = ends[:-1] + np.arange(len(lengths))
+        is_letter = np.ones(len(data) + len(lengths), bool)
+        is_letter[first] = False
+        items = np.full(len(is_letter), START)
+        items[is_letter] = data.astype(np.uint64) + np.uint64(2)
+        beginning = np.full(len(items), np.uint64(3))
+        beginning[is_letter] = mix(span_hashes(data, np.repeat(ends[:-1], lengths), np.arange(len(data)) + 1) + np.uint64(3))
+        keys = np.vstack([contexts(items, first, LETTERS_BEFORE), beginning])
+        return keys.ravel(), np.tile(np.repeat(trained, lengths + 1), len(keys))
+
+    def scored(row: dict, sums: np.ndarray, _: np.ndarray) -> pa.Table:
+        keys, _ = asked(row)
+        data, ends = np.frombuffer(row["letters"].as_buffer(), np.uint8), np.frombuffer(row["ends"].as_buffer(), np.int64)
+        counts = sums[np.unique(keys, return_inverse=True)[1]].reshape(LETTERS_BEFORE + 2, -1)
+        at = np.arange(len(data)) + np.repeat(np.arange(1, len(ends)), np.diff(ends))
+        before = np.vstack([np.full(len(at), letters), counts[:LETTERS_BEFORE, at - 1], counts[-1, at - 1]])
+        found = np.log10(chances(np.full(len(at), 1 / 256), counts[:, at], before, LETTER_STRENGTHS))
+        bare = np.where(data[ends[1:] - 1] == 32, ends[1:] - 1, ends[1:])
+        own = item_keys(span_hashes(data, ends[:-1], bare))
+        order = np.argsort(own)
+        return pa.Table.from_batches([packed(-1, own[order], np.add.reduceat(found, ends[:-1])[order], buckets)])
+
+    pieces = checkpointed(words.mapInArrow(together, "letters binary, ends binary, trained binary"))
+    pieces = pieces.withColumn("piece", F.monotonically_increasing_id())
+    return with_totals(pieces, totals(pieces, asked, letters * (LETTERS_BEFORE + 2)), scored, PACKED)
+
+
+def _coded(texts: DataFrame) -> DataFrame:
+    """Pieces of many texts each: their ids, lengths, and tokens as places in a list of distinct ones."""
+    end = _token(END)
 
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, values = common.value
-        for piece in text_pieces(rows, "text"):
+        for piece in text_pieces(rows, "text", PIECE_BYTES):
             data, starts, stops, ends = word_spans(piece.column("text"))
-            own, at = np.unique(span_hashes(data, starts, stops).view(np.int64), return_inverse=True)
-            place = np.minimum(np.searchsorted(keys, own), len(keys) - 1)
-            found = keys[place] == own
-            known = found[at]
-            sums = []
-            for value in values:
-                running = np.concatenate([[0.0], np.cumsum(np.where(found, value[place], 0).astype(np.float64)[at])])
-                sums.append(pa.array(np.diff(running[ends])))
-            rest = np.concatenate([[0], np.cumsum(~known)])[ends]
+            n_words = np.diff(ends)
             letters = np.concatenate([[0], np.cumsum(stops - starts + 1)])
+            firsts = ends[:-1] + 2 * np.arange(len(n_words))
+            tokens = np.zeros(len(starts) + 2 * len(n_words), np.uint64)
+            inner = np.ones(len(tokens), bool)
+            inner[firsts] = inner[firsts + n_words + 1] = False
+            tokens[inner] = span_hashes(data, starts, stops)
+            tokens[firsts], tokens[firsts + n_words + 1] = START, end
+            own, at = np.unique(tokens, return_inverse=True)
+            whole = pa.array([0, len(piece)], pa.int32())
+            lists = [piece.column("doc_id"), piece.column("training"), pa.array(n_words), pa.array(np.diff(letters[ends]))]
             yield pa.RecordBatch.from_arrays(
-                [piece.column("doc_id"), piece.column("training"), pa.array(np.diff(ends)), pa.array(np.diff(letters[ends])), *sums,
-                 pa.ListArray.from_arrays(pa.array(rest, pa.int32()), pa.array(own[at[~known]]))],
-                ["doc_id", "training", "n_words", "n_bytes", "known", "log_counts", "chances", "rest"])
+                [*(pa.ListArray.from_arrays(whole, x) for x in lists), *(pa.array([x.tobytes()], pa.binary()) for x in (own, at.astype(np.int32)))],
+                ["doc_id", "training", "n_words", "n_bytes", "distinct", "tokens"])
 
     schema = texts.select(
-        "doc_id", "training", *(F.lit(0).cast("long").alias(c) for c in ("n_words", "n_bytes")),
-        *(F.lit(0.0).alias(c) for c in ("known", "log_counts", "chances")), F.lit(None).cast("array<long>").alias("rest")).schema
+        F.array("doc_id").alias("doc_id"), F.array("training").alias("training"), *(F.array(F.lit(0).cast("long")).alias(c) for c in ("n_words", "n_bytes")),
+        *(F.lit(None).cast("binary").alias(c) for c in ("distinct", "tokens"))).schema
     return texts.mapInArrow(batches, schema)
 
 
+def _word_contexts(row: dict) -> tuple[np.ndarray, np.ndarray]:
+    lengths = row["n_words"].values.to_numpy() + 2
+    tokens = np.frombuffer(row["distinct"].as_buffer(), np.uint64)[np.frombuffer(row["tokens"].as_buffer(), np.int32)]
+    keys = contexts(tokens, np.cumsum(lengths) - lengths, WORDS_BEFORE)
+    training = row["training"].values.to_numpy(zero_copy_only=False).astype(np.int64)
+    return keys.ravel(), np.tile(np.repeat(training, lengths), len(keys))
+
+
 def text_log_probabilities(docs: DataFrame, training: str, id: str = "doc_id", text: str = "text") -> DataFrame:
     """Score every whole text with a model of those for which the expression ``training`` holds.
 
@@ -140,45 +141,43 @@ def text_log_probabilities(docs: DataFrame, training: str, id: str = "doc_id", t
     id, ``training``, ``n_tokens``, ``n_known`` (tokens that training texts hold),
     ``train_tokens`` (all of those), ``base_score`` (the sum of the tokens' log10
     chances by their counts, each raised by one), ``score`` (log10 of the model's
-    chance of the text) and ``bits_per_byte`` (the same in bits, for each byte of its
-    words, the spaces after them and the end).
+    chance of the text) and ``bits_per_byte``
+    (the same in bits, for each byte of its words, the spaces after them and the end).
 
     A null text counts as empty: it has only an end. A null ``training`` counts as
     true. Rows are scored one by one, whatever their ids. Other columns aren't read.
     """
     texts = docs.select(F.col(id).alias("doc_id"), F.col(text).alias("text"), F.coalesce(F.expr(training), F.lit(True)).alias("training"))
-    context = docs.sparkSession.sparkContext
     words = checkpointed(_vocabulary(texts))
-    trained = words.filter("n > 0")
-    total = trained.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count("*").alias("distinct")).first()
-
-    tables = context.broadcast(_tables(trained))
-    scores = checkpointed(_scored(words, tables, _mixer(trained, tables)).withColumn("log_count", F.log10(F.col("n") + 1)))
-    end = span_hashes(np.frombuffer(END, np.uint8), np.array([0]), np.array([1])).view(np.int64)[0]
-    common = scores.filter((F.col("n") > total.tokens / MOST_COMMON) | (F.col("key") == F.lit(int(end)))).select("key", "log_count", "chance", "n").toArrow()
-    order = np.argsort(common.column("key").to_numpy())
-    values = [common.column(c).to_numpy()[order].astype(np.float32) for c in ("n", "log_count", "chance")]
-    values[0] = (values[0] > 0).astype(np.float32)
-    keys = common.column("key").to_numpy()[order]
-    last = [float(v[np.searchsorted(keys, end)]) for v in values] if len(keys) else [0.0] * 3
-    if not len(keys):
-        keys, values = np.array([end]), [np.zeros(1, np.float32)] * 3
-
-    rows = checkpointed(_summed(texts, context.broadcast((keys, values)))).withColumn("row", F.monotonically_increasing_id())
-    rest = rows.select("row", F.explode("rest").alias("key")).join(scores, "key").groupBy("row").agg(
-        F.sum(F.when(F.col("n") > 0, 1).otherwise(0)).alias("more_known"), F.sum("log_count").alias("more_counts"), F.sum("chance").alias("more_chances"))
-    joined = rows.drop("rest").join(rest, "row", "left")
-
-    def whole(one: str, other: str, end: float) -> Column:
-        return F.col(one) + F.coalesce(F.col(other), F.lit(0)) + F.lit(end)
-
-    tokens = F.col("n_words") + 1
-    return joined.select(
-        "doc_id", "training", tokens.alias("n_tokens"), whole("known", "more_known", last[0]).cast("long").alias("n_known"),
-        F.lit(total.tokens).cast("long").alias("train_tokens"),
-        (whole("log_counts", "more_counts", last[1]) - tokens * F.log10(F.lit(float(total.tokens + total.distinct + 1)))).alias("base_score"),
-        whole("chances", "more_chances", last[2]).alias("score"), "n_bytes",
-    ).withColumn("bits_per_byte", -F.col("score") * F.log2(F.lit(10.0)) / (F.col("n_bytes") + 1)).drop("n_bytes")
+    trained = F.col("n") > 0
+    tokens, distinct, single, letters = words.agg(*(F.coalesce(F.sum(x), F.lit(0)) for x in (
+        F.col("n"), trained.cast("long"), (F.col("n") == 1).cast("long"), F.when(trained, F.length("word"))))).first()
+    pieces = checkpointed(_coded(texts)).withColumn("piece", F.monotonically_increasing_id())
+    asked = (WORDS_BEFORE + 1) * tokens
+    # New words together have the chance that words seen once had.
+    strengths = [single + 1.0, *WORD_STRENGTHS]
+
+    def scored(row: dict, sums: np.ndarray, spelled: np.ndarray) -> pa.Table:
+        at = np.unique(_word_contexts(row)[0], return_inverse=True)[1].reshape(WORDS_BEFORE + 1, -1)
+        counts = sums[at]
+        n_tokens = row["n_words"].values.to_numpy() + 1
+        ends = np.cumsum(n_tokens)
+        place = np.arange(ends[-1]) + np.repeat(np.arange(1, len(ends) + 1), n_tokens)
+        before = np.vstack([np.full(len(place), tokens), counts[:-1, place - 1]])
+        spelling = 10.0 ** np.maximum(spelled[at[0, place]].astype(np.float64), -300)
+        own = counts[0, place]
+        score, base, known = (np.add.reduceat(x, ends - n_tokens) for x in (
+            np.log10(chances(spelling, counts[:, place], before, strengths)), np.log10(own + 1), (own > 0).astype(np.int64)))
+        n_bytes = row["n_bytes"].values.to_numpy()
+        return pa.table({
+            "doc_id": row["doc_id"].values, "training": row["training"].values, "n_tokens": n_tokens, "n_known": known,
+            "train_tokens": np.full(len(ends), tokens), "base_score": base - n_tokens * np.log10(tokens + distinct + 1.0), "score": score,
+            "bits_per_byte": -score * np.log2(10) / (n_bytes + 1)})
+
+    schema = texts.select("doc_id", "training", *(F.lit(0).cast("long").alias(c) for c in ("n_tokens", "n_known", "train_tokens")),
+                          *(F.lit(None).cast("double").alias(c) for c in ("base_score", "score", "bits_per_byte"))).schema
+    found = totals(pieces, _word_contexts, asked, _spelled(words, letters, bucket_count(asked)))
+    return with_totals(pieces, found, scored, schema)
 
 
 def log_probabilities_of_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
