@@ -53,6 +53,14 @@ def test_very_frequent_words():
     assert -1 < often < 0 and -20 < seldom < often
 
 
+def test_order_counts(spark):
+    ordered = "the cat sat on the mat and the dog lay by the door"
+    texts = [ordered] * 20 + [ordered, " ".join(sorted(ordered.split()))]
+    rows = text_log_probabilities(spark.createDataFrame(enumerate(texts), "doc_id long, text string"), "doc_id < 20").collect()
+    score = {r.doc_id: r.score for r in rows}
+    assert score[20] > score[21] + 3
+
+
 def test_every_context_is_counted():
     """Contexts of any number keep their own counts."""
     items = np.arange(3_000_000, dtype=np.uint64)

@@ -1,6 +1,8 @@
-"""How likely texts are under a model of the corpus.
+"""How likely whole texts are, in their order, under a model of the corpus.
 
-A word's chance follows from how often it occurs, mixed with the chance of the word's spelling, letter by letter, from how the corpus's
+A word's chance follows from how often it came after the two words before it, after
+the last one, and at all; each of these is mixed with the next shorter one. Below them
+stands the chance of the word's spelling, letter by letter, from how the corpus's
 distinct words go on after the last one to four letters and after all of them. All
 counts are exact, and their tables grow with the corpus.
 """
@@ -21,8 +23,8 @@ from tripyard.llm.word_hashes import mix, span_hashes, word_spans
 END = b"\n"  # the token after each text's last word; no word holds it
 START = np.uint64(1)  # the mark before each text's first word, and before each word's first letter
 PIECE_BYTES, PIECE_LETTERS = 1 << 22, 1 << 18
-WORDS_BEFORE, LETTERS_BEFORE = 0, 4
-WORD_STRENGTHS: list[float] = []  # after the words before
+WORDS_BEFORE, LETTERS_BEFORE = 2, 4
+WORD_STRENGTHS = [500.0, 50.0]  # after the last word, after the last two
 LETTER_STRENGTHS = [256.0, 30.0, 10.0, 5.0, 3.0, 2.0]  # after no letter, the last one to four, and all
 
 
@@ -141,7 +143,7 @@ def text_log_probabilities(docs: DataFrame, training: str, id: str = "doc_id", t
     id, ``training``, ``n_tokens``, ``n_known`` (tokens that training texts hold),
     ``train_tokens`` (all of those), ``base_score`` (the sum of the tokens' log10
     chances by their counts, each raised by one), ``score`` (log10 of the model's
-    chance of the text) and ``bits_per_byte``
+    chance of the text, each token after the ones before it) and ``bits_per_byte``
     (the same in bits, for each byte of its words, the spaces after them and the end).
 
     A null text counts as empty: it has only an end. A null ``training`` counts as
