@@ -30,8 +30,9 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The ids, sources and token ids of the documents that are left."""
-    return byte_bpe.encode(docs.select("doc_id", "lang", "source", "text"), byte_bpe.vocabulary_path(), keep_text=False)
+    """The ids, sources and token ids of the documents that are left, and the bytes that the token ids stand for."""
+    texts = docs.select("doc_id", "lang", "source", "text")
+    return byte_bpe.encode(texts, byte_bpe.vocabulary_path(), decoded="decoded", keep_text=False)
 
 
 STAGES = [

@@ -9,9 +9,11 @@ def test_run(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.001")
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     found = corpus_pipeline.run(spark, folder)
-    assert found.columns == ["doc_id", "lang", "source", "token_ids"]
+    assert found.columns == ["doc_id", "lang", "source", "token_ids", "decoded"]
     ids = [r.doc_id for r in found.select("doc_id").collect()]
     assert len(set(ids)) == len(ids) and 0 < len(ids) < docs.count()
+    texts = {r.doc_id: r.text for r in docs.collect()}
+    assert all(bytes(r.decoded) == (texts[r.doc_id] or "").encode() for r in found.collect())
 
 
 def test_stages_on_odd_rows(spark, data_dir):
