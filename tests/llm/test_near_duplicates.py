@@ -65,10 +65,18 @@ def test_odd_rows(spark):
     found = sorted((str(r.doc_id), str(r.component_id), r.kept) for r in near_duplicates(docs).collect())
     assert found == [("3", "3", True), ("3", "3", True), ("7", "3", False), ("8", "8", True),
                      ("9", "3", False), ("9", "3", False), ("None", "None", True)]
-    assert sorted(str(r.doc_id) for r in without_near_duplicates(docs).collect()) == ["3", "8", "None"]
+    assert sorted(str(r.doc_id) for r in without_near_duplicates(docs).collect()) == ["3", "8", "9", "None"]
     assert near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_different_texts_with_the_same_id(spark):
+    one, two, three = (" ".join(f"{x}{i}" for i in range(20)) for x in "abc")
+    rows = [(5, one), (5, two), (5, two), (6, one), (7, two), (8, three), (5, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = without_near_duplicates(docs).collect()
+    assert sorted(r.text or "" for r in found) == ["", one, two, three]
+
+
 def test_components_of_long_chains(spark):
     links = [(i, i + 1) for i in range(1, 60)] + [(100, 90), (90, 95), (95, 100), (100, 90), (7, 7), (500, 500)]
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}

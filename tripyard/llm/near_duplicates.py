@@ -267,15 +267,29 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id: str
         F.col("id").alias("doc_id"), "n_shingles", "component_id", F.expr("id <=> component_id").alias("kept"))
 
 
+def _with_row_keys(docs: DataFrame) -> DataFrame:
+    """Add ``_key``: the ``doc_id``, or a number above 2**62 where another text has that id too."""
+    own = F.xxhash64("text")
+    shared = docs.filter("doc_id is not null").groupBy("doc_id").agg(F.min(own).alias("_first"), F.max(own).alias("_last"))
+    shared = checkpointed(shared.filter("_first < _last").drop("_last"))
+    if shared.isEmpty():
+        return docs.withColumn("_key", F.col("doc_id"))
+    other = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 1).bitwiseOR(F.lit(1 << 62))
+    return docs.join(shared, "doc_id", "left").withColumn("_key", F.when(own != F.col("_first"), other).otherwise(F.col("doc_id")))
+
+
 def without_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """One row of each group of near duplicates: the one with the smallest ``doc_id``.
 
-    Rows without an id or without words all stay. Of rows that repeat an id, one stays.
+    Rows without an id or without words all stay, but of rows that repeat both id and
+    text, one stays. Different texts with the same id are compared like any others;
+    all but one of them come after the other ids when the row that stays is chosen.
     """
-    found = near_duplicates(docs, width, percent)
-    rest = docs.join(found.filter("not kept").select("doc_id").distinct(), "doc_id", "left_anti")
-    place = F.row_number().over(Window.partitionBy("doc_id").orderBy("doc_id"))
-    return rest.withColumn("_place", place).filter("_place = 1 or doc_id is null").select(docs.columns)
+    keyed = _with_row_keys(docs)
+    found = near_duplicates(keyed, width, percent, id="_key")
+    rest = keyed.join(found.filter("not kept").select(F.col("doc_id").alias("_key")).distinct(), "_key", "left_anti")
+    place = F.row_number().over(Window.partitionBy("_key").orderBy("_key"))
+    return rest.withColumn("_place", place).filter("_place = 1 or _key is null").select(docs.columns)
 
 
 def duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
