@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripyard.llm.frames import checkpointed
+from tripyard.llm.frames import checkpointed, joined_evenly
 
 
 def _both_ways(links: DataFrame) -> DataFrame:
@@ -15,8 +15,9 @@ def _both_ways(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Link each node's larger neighbours to the smallest of the node and its neighbours."""
     ways = _both_ways(links)
-    least = ways.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
-    return ways.filter("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
+    least = ways.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"), F.count_if(F.col("b") > F.col("a")).alias("larger"))
+    moved = joined_evenly(ways.filter("b > a"), least.filter("larger > 0"), ["a"], "larger")
+    return moved.select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
 
 
 def _small_star(links: DataFrame) -> DataFrame:

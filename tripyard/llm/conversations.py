@@ -36,7 +36,8 @@ def prefix_hashes(turns: DataFrame) -> DataFrame:
     The hash of a prefix is the sum of its turns' hashes, each mixed with its place,
     so that it rolls on from turn to turn.
     """
-    one, two = _hashes("place", "role", "text")
+    # A hash skips nulls, so they are marked beside the values.
+    one, two = _hashes("place", F.isnull("role"), F.isnull("text"), "role", "text")
     # Sums of 31-bit halves can't overflow before 2**32 turns.
     halves = [F.shiftrightunsigned(h, s).bitwiseAND(0x7FFFFFFF) for h in (one, two) for s in (0, 32)]
     turns = turns.select("conv_id", "place", F.floor(F.col("place") / SPAN).alias("span"), *(h.alias(f"t{i}") for i, h in enumerate(halves)))

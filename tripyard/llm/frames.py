@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tripyard.session import work_root
 
 PIECE_BYTES = 1 << 20
+HOT_KEYS = 10_000
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -26,6 +27,21 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def joined_evenly(rows: DataFrame, table: DataFrame, keys: list[str], held: str) -> DataFrame:
+    """Join ``rows`` with the one row that ``table`` has for each key, however many rows share a key.
+
+    ``held`` names the column of ``table`` that counts the key's rows. A key with more than
+    one in ``HOT_KEYS`` of all rows is joined where its rows are; there are at most
+    ``HOT_KEYS`` of them, so they can be sent to every task. The rest is shuffled. Both
+    inputs are read more than once and should be stored.
+    """
+    total = table.agg(F.sum(held)).first()[0] or 0
+    frequent = F.col(held) * HOT_KEYS > total
+    hot = F.broadcast(table.filter(frequent))
+    rest = rows.join(F.broadcast(table.filter(frequent).select(keys)), keys, "left_anti")
+    return rows.join(hot, keys).unionByName(rest.join(table.filter(~frequent), keys))
+
+
 def text_pieces(batches: Iterator[pa.RecordBatch], column: str, size: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches into runs of rows whose texts have about ``size`` bytes together.
 

@@ -27,8 +27,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tripyard.llm.blocks import in_blocks, link_batch, whole_groups
 from tripyard.llm.components import connected_components
-from tripyard.llm.frames import checkpointed, read_table, text_pieces
+from tripyard.llm.frames import checkpointed, joined_evenly, read_table, text_pieces
 from tripyard.llm.word_hashes import mix, shingle_hashes, word_hashes
 
 BANDS, BAND_ROWS = 40, 5
@@ -115,37 +116,6 @@ def _full_sets(texts: DataFrame, width: int) -> DataFrame:
     return texts.mapInArrow(batches, texts.select(*names, F.lit(None).cast("array<long>").alias("shingles")).schema)
 
 
-def _in_blocks(rows: DataFrame, key: str) -> DataFrame:
-    """Bring together each ``key``'s rows, or each pair of its ``blocks`` blocks, and sort by ``key``, ``one``, ``other``."""
-    own = F.pmod(F.xxhash64("id"), "blocks")
-    every = F.filter(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), lambda x: (F.col("blocks") == 1) | (x != F.col("own")))
-    pairs = F.transform(every, lambda x: F.struct(F.least("own", x).alias("one"), F.greatest("own", x).alias("other")))
-    rows = rows.withColumn("own", own).select("*", F.inline(pairs)).drop("own", "blocks")
-    return rows.repartition(key, "one", "other").sortWithinPartitions(key, "one", "other")
-
-
-def _whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[tuple[pa.Table, np.ndarray]]:
-    """Tables of whole groups of rows that ``_in_blocks`` brought together, and where each group starts and ends."""
-
-    def cut(table: pa.Table) -> np.ndarray:
-        columns = [table.column(c).to_numpy() for c in (key, "one", "other")]
-        return np.flatnonzero(np.any([c[1:] != c[:-1] for c in columns], axis=0)) + 1
-
-    rest: list[pa.RecordBatch] = []
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        rest.append(batch)
-        table = pa.Table.from_batches(rest)
-        starts = cut(table)
-        if len(starts):
-            yield table.slice(0, starts[-1]), np.concatenate([[0], starts])
-            rest = table.slice(starts[-1]).combine_chunks().to_batches()
-    if rest:
-        table = pa.Table.from_batches(rest)
-        yield table, np.concatenate([[0], cut(table), [len(table)]])
-
-
 def _roots(alike: np.ndarray) -> np.ndarray:
     """For each row of a symmetric matrix, the first row that it hangs together with."""
     labels = np.arange(len(alike), dtype=np.int32)
@@ -162,11 +132,6 @@ def _links(ids: np.ndarray, roots: np.ndarray) -> np.ndarray:
     return np.array([ids[roots[apart]], ids[apart]])
 
 
-def _link_batch(links: list[np.ndarray]) -> pa.RecordBatch:
-    a, b = np.hstack([np.zeros((2, 0), np.int64), *links]).astype(np.int64)
-    return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
-
-
 def _candidates(rows: DataFrame, percent: int) -> DataFrame:
     """Links ``a``, ``b`` that hold together the texts of each band that may be similar.
 
@@ -181,7 +146,7 @@ def _candidates(rows: DataFrame, percent: int) -> DataFrame:
         return (100 * np.minimum(*sizes) >= percent * np.maximum(*sizes)) & (differ <= limit)
 
     def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table, cuts in _whole_groups(parts, "band"):
+        for table, cuts in whole_groups(parts, "band"):
             ids, sizes = table.column("id").to_numpy(), table.column("n_shingles").to_numpy()
             bits = np.array([table.column(b).to_numpy() for b in BITS]).T.view(np.uint64)
             twos = cuts[:-1][np.diff(cuts) == 2]
@@ -191,9 +156,9 @@ def _candidates(rows: DataFrame, percent: int) -> DataFrame:
                 if b - a > 2:
                     alike = np.array([may_be((sizes[i], sizes[a:b]), (bits[i], bits[a:b])) for i in range(a, b)])
                     links.append(_links(ids[a:b], _roots(alike)))
-            yield _link_batch(links)
+            yield link_batch(links)
 
-    return _in_blocks(rows, "band").mapInArrow(batches, "a long, b long").distinct()
+    return in_blocks(rows, "band").mapInArrow(batches, "a long, b long").distinct()
 
 
 def _alike(sets: list[np.ndarray], percent: int) -> np.ndarray:
@@ -218,15 +183,15 @@ def _confirmed(sets: DataFrame, percent: int) -> DataFrame:
     """Links ``a``, ``b`` that hold together the texts of each cell whose sets are similar."""
 
     def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table, cuts in _whole_groups(parts, "cell"):
+        for table, cuts in whole_groups(parts, "cell"):
             ids, lists = table.column("id").to_numpy(), table.column("shingles").combine_chunks()
             values, ends = lists.flatten().to_numpy(), np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy())])
             links = []
             for a, b in zip(cuts[:-1], cuts[1:]):
                 links.append(_links(ids[a:b], _roots(_alike([values[ends[i] : ends[i + 1]] for i in range(a, b)], percent))))
-            yield _link_batch(links)
+            yield link_batch(links)
 
-    return _in_blocks(sets, "cell").mapInArrow(batches, "a long, b long")
+    return in_blocks(sets, "cell").mapInArrow(batches, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -246,8 +211,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id: str
     found = checkpointed(sketches(docs, width))
     usable = found.filter("n_shingles > 0 and id is not null")
     same = ["key", "key2", "n_shingles"]
-    classes = usable.groupBy(same).agg(F.min("id").alias("rep"))
-    members = checkpointed(usable.join(classes, same))
+    classes = usable.groupBy(same).agg(F.min("id").alias("rep"), F.count("*").alias("texts"))
+    members = checkpointed(joined_evenly(usable, classes, same, "texts").drop("texts"))
     reps = members.filter("id = rep")
     rows = reps.select("id", F.explode("bands").alias("band"))
     shared = rows.groupBy("band").agg(F.ceil(F.count("*") / BLOCK_TEXTS).alias("blocks"), F.count("*").alias("held"))
