@@ -48,6 +48,8 @@ class Feed:
     defaults: dict = field(default_factory=dict)   # null replacement per column
     shared_column: str = ""        # trip is shared when this column ...
     shared_value: int = 0          # ... equals this value
+    by_position: bool = False      # headers differ in wording, so columns are bound by their order
+    optional: dict = field(default_factory=dict)   # types of columns that only some files have
     extra_renames: dict = field(default_factory=dict)
     table: str = ""                # warehouse table name
 
@@ -105,6 +107,7 @@ YELLOW = Feed(
     defaults={"payment_type": 5, "RatecodeID": 1},
     shared_column="RatecodeID",
     shared_value=6,
+    optional={"congestion_surcharge": _D},
     table="YellowTaxiTripData",
 )
 
@@ -129,6 +132,7 @@ GREEN = Feed(
     defaults={"payment_type": 5, "RatecodeID": 1},
     shared_column="RatecodeID",
     shared_value=6,
+    optional={"congestion_surcharge": _D},
     table="GreenTaxiTripData",
 )
 
@@ -148,6 +152,7 @@ FHV = Feed(
     dropoff_zone="DOlocationID",
     positive=(),
     defaults={},
+    by_position=True,
     shared_column="SR_Flag",
     shared_value=1,
     extra_renames={"Dispatching_base_number": "BaseLicenseNumber"},

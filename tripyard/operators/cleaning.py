@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripyard.feeds import DROPOFF, PICKUP, Feed
+from tripyard.functions.landing import month_of_file
 from tripyard.functions.trips import calendar_parts, trip_minutes, trip_type
 
 
@@ -97,6 +98,19 @@ def fact_from_raw(raw: DataFrame, feed: Feed) -> DataFrame:
     return enrich_trips(clean_trips(raw.select(*feed.columns), feed), feed)
 
 
+def facts_of_all_months(raw: DataFrame, feed: Feed, new_columns: list[str] | None = None) -> DataFrame:
+    """The fact rows of every landing month in one pass, after ``month`` (yyyymm).
+
+    ``raw`` names each row's landing file in ``source_file``. Rows are told apart by
+    month, so each month's rows are exactly its monthly fact. ``new_columns`` are kept
+    after the fact's columns.
+    """
+    extra = new_columns or []
+    rows = raw.select(month_of_file("source_file").alias("month"), *feed.columns, *extra).filter("month is not null")
+    fact = enrich_trips(clean_trips(rows, feed), feed)
+    return fact.select("month", *[c for c in fact.columns if c not in ("month", *extra)], *extra)
+
+
 def project_alias(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
     """Select columns under new names, in the mapping's order."""
     return df.select(*[F.col(src).alias(dst) for src, dst in mapping.items()])

@@ -8,19 +8,24 @@ for other reports can also be built straight from raw landing tables with
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tripyard.feeds import DEFAULT_MONTH, FHV, GREEN, YELLOW, Feed, check_month
+from tripyard.feeds import DEFAULT_MONTH, DERIVED_COLUMNS, FEEDS, FHV, GREEN, METERED, YELLOW, Feed, check_month
 from tripyard.operators.bases import flatten_bases
-from tripyard.operators.cleaning import fact_from_raw
+from tripyard.operators.cleaning import fact_from_raw, facts_of_all_months
 from tripyard.operators.consolidation import consolidate
-from tripyard.session import use_utc
+from tripyard.session import fresh_dir, use_utc
 from tripyard.sources.json import read_bases
-from tripyard.sources.landing import read_feed_month
+from tripyard.sources.landing import SOURCE_FILE, all_files_glob, read_feed_files, read_feed_month
 from tripyard.sources.tables import RawTables
 from tripyard.warehouse.tables import WAREHOUSE_DB, create_database, publish_table
 
 DIM_BASES_TABLE = "DimFHVBases"
+ALL_TRIPS_TABLE = "AllTripData"
 CONSOLIDATED_TABLE = "TaxiTripDataConsolidated"
 MONTH_PROPERTY = "tripyard.month"
 
@@ -35,13 +40,54 @@ def fact_from_files(spark: SparkSession, feed: Feed, landing_root: str, month: s
     """Fact rows of one feed and landing month, from its landing files.
 
     Yellow and FHV files are comma-separated, green files tab-separated; all
-    shards of a month are read as one table with each header skipped, and the
-    declared schema binds by position so cells that do not fit read as null.
+    shards of a month are read as one table. Columns are bound by the names in
+    each file's header, and cells that do not fit their type read as null.
     """
     use_utc(spark)
     return fact_from_raw(read_feed_month(spark, feed, landing_root, check_month(month)), feed)
 
 
+def metered_history(spark: SparkSession, landing_root: str) -> DataFrame:
+    """Yellow and green facts of every landing month, from files whose layouts differ between months.
+
+    Columns are bound by the names in each file's header. Columns that only some files
+    have come last, null for the rest. ``feed`` and ``month`` come first; a column that
+    a feed lacks is null.
+    """
+    use_utc(spark)
+    facts = []
+    for feed in METERED:
+        raw = read_feed_files(spark, feed, all_files_glob(landing_root, feed), new_columns=True, with_source_file=True)
+        new = [c for c in raw.columns if c not in (*feed.columns, SOURCE_FILE)]
+        facts.append((facts_of_all_months(raw, feed, new).withColumn("feed", F.lit(feed.name)), new))
+    (yellow, new), (green, more) = facts
+    rows = yellow.unionByName(green, allowMissingColumns=True)
+    new = [*new, *(c for c in more if c not in new)]
+    return rows.select("feed", "month", *trip_columns(METERED), *new)
+
+
+def trip_columns(feeds: Sequence[Feed]) -> list[str]:
+    """The facts' columns of several feeds, the derived ones last."""
+    named = [feed.renames.get(c, c) for feed in feeds for c in feed.columns]
+    return [*dict.fromkeys(named), *DERIVED_COLUMNS]
+
+
+def all_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The facts of all feeds and landing months, stacked; a column that a feed lacks is null."""
+    use_utc(spark)
+    tables = RawTables(spark, tables_dir)
+    facts = [facts_of_all_months(tables.feed(f, keep_source_file=True), f).withColumn("feed", F.lit(f.name)) for f in FEEDS.values()]
+    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), facts)
+    return rows.select("feed", "month", *trip_columns([*FEEDS.values()]))
+
+
+def build_all_trips(spark: SparkSession, tables_dir: str, location: str | None = None, database: str = WAREHOUSE_DB) -> DataFrame:
+    """Replace the table of all trips, so that one query can span feeds and months."""
+    create_database(spark, database)
+    publish_table(spark, all_trips(spark, tables_dir), database, ALL_TRIPS_TABLE, location or fresh_dir(spark, "warehouse"))
+    return spark.table(f"{database}.{ALL_TRIPS_TABLE}")
+
+
 def build_fact_table(
     spark: SparkSession,
     feed: Feed,

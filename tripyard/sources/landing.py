@@ -9,8 +9,13 @@ landing file that carried it (``source_file``); both give the same frames.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import csv
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tripyard.feeds import Feed, check_month
 from tripyard.functions.landing import file_name_of_path, month_of_file
@@ -33,34 +38,87 @@ def all_files_glob(root: str, feed: Feed) -> str:
     return path_join(root, f"*{feed.file_prefix}_*.csv")
 
 
+def _csv(spark: SparkSession, feed: Feed) -> DataFrameReader:
+    return spark.read.options(header="true", sep=feed.sep, timestampFormat=TIMESTAMP_FORMAT, mode="PERMISSIVE", **_KEEP_SPACES)
+
+
+def layouts(spark: SparkSession, feed: Feed, paths: str | list[str]) -> dict[tuple[str, ...], list[str]]:
+    """The header names of the landing files, each layout with the part files that have it.
+
+    Only the first line of each landing file is read, in the part file with the most
+    bytes; the other parts of a landing file have the same layout.
+    """
+    files = spark.read.format("binaryFile").load(paths).select("path", "length")
+    parts = files.groupBy(file_name_of_path("path").alias("name"), F.regexp_extract("path", "^.*/", 0).alias("folder")).agg(
+        F.max_by("path", "length").alias("largest"), F.collect_list("path").alias("parts"))
+
+    def header(path: str) -> tuple[str, ...]:
+        line = next(iter(spark.read.text(path).head(1)), None)
+        return tuple(c.strip() for c in next(csv.reader([line.value.removeprefix("\ufeff")], delimiter=feed.sep), [])) if line else ()
+
+    found: dict[tuple[str, ...], list[str]] = {}
+    landed = parts.collect()
+    with ThreadPoolExecutor(8) as pool:
+        for row, names in zip(landed, pool.map(header, [r.largest for r in landed])):
+            found.setdefault(names, []).extend(row.parts)
+    return found
+
+
+def _layout_schema(feed: Feed, names: tuple[str, ...]) -> T.StructType:
+    """The columns of a header, with the feed's names and types where it knows them."""
+    known = {f.name.lower(): f for f in [*feed.schema.fields, *(T.StructField(n, t) for n, t in feed.optional.items())]}
+    fields = [known.get(n.lower(), T.StructField(n.lower(), T.StringType())) for n in names]
+    held = [f.name for f in fields]
+    missing = [c for c in feed.columns if c not in held]
+    if missing:
+        raise ValueError(f"a {feed.name} landing file has no column {', '.join(missing)}; its header is {', '.join(names)}")
+    repeated = sorted({c for c in held if held.count(c) > 1})
+    if repeated:
+        raise ValueError(f"a {feed.name} landing file has more than one column {', '.join(repeated)}")
+    return T.StructType(fields)
+
+
 def read_feed_files(
     spark: SparkSession,
     feed: Feed,
     paths: str | list[str],
     *,
     infer: bool = False,
-    strict: bool = False,
+    new_columns: bool = False,
     with_source_file: bool = False,
 ) -> DataFrame:
     """Read landing files of one feed into a raw frame with the feed's columns.
 
-    By default the feed's declared schema is applied by position, so no
-    inference pass is needed and a cell that does not fit its type reads as
-    null. ``strict=True`` also checks the header names against the schema
-    (letter case ignored). ``infer=True`` infers types from the data instead.
+    Columns are bound by the names in each file's header, in any order and letter case,
+    so files whose layout changed between months can be read together. A file without
+    one of the feed's columns is an error that names it. Only feeds whose headers differ
+    in wording (``feed.by_position``) are bound by the columns' order. Types are the declared ones,
+    so no inference pass is needed and a cell that does not fit its type reads as null;
+    ``infer=True`` infers them from the data instead.
+
+    ``new_columns`` keeps columns that the feed doesn't declare, in lower case: with the
+    types in ``feed.optional``, or else as text, and null for files without them.
     ``with_source_file`` adds the landing file name of every row.
     """
-    reader = spark.read.option("header", "true").option("sep", feed.sep)
-    reader = reader.option("timestampFormat", TIMESTAMP_FORMAT).option("mode", "PERMISSIVE")
-    reader = reader.options(**_KEEP_SPACES)
-    if infer:
-        reader = reader.option("inferSchema", "true")
+    frames = []
+    if feed.by_position:
+        found = {tuple(feed.columns): paths}
     else:
-        reader = reader.schema(feed.schema).option("enforceSchema", "false" if strict else "true")
-    df = reader.csv(paths)
-    if with_source_file:
-        df = df.withColumn(SOURCE_FILE, file_name_of_path(F.col("_metadata.file_path")))
-    return df
+        found = layouts(spark, feed, paths)
+    for names, files in sorted(found.items()):
+        if not names:
+            continue  # no header, no rows
+        schema = _layout_schema(feed, names)
+        df = _csv(spark, feed).option("inferSchema", "true").csv(files).toDF(*schema.names) if infer else _csv(spark, feed).schema(schema).csv(files)
+        extra = [c for c in schema.names if c not in feed.columns] if new_columns else []
+        if with_source_file:
+            df = df.withColumn(SOURCE_FILE, file_name_of_path(F.col("_metadata.file_path")))
+            extra.append(SOURCE_FILE)
+        frames.append(df.select(*feed.columns, *extra))
+    if not frames:
+        empty = spark.createDataFrame([], feed.schema)
+        return empty.withColumn(SOURCE_FILE, F.lit(None).cast("string")) if with_source_file else empty
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
 def read_feed_month(

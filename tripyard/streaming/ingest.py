@@ -34,11 +34,12 @@ from tripyard.feeds import DEFAULT_MONTH, FEEDS, FHV, Feed, check_month
 from tripyard.functions.landing import file_name_of_path, month_of_file
 from tripyard.functions.trips import trip_seconds
 from tripyard.operators.bases import sort_report
-from tripyard.operators.cleaning import enrich_trips, fill_defaults, valid_trips
+from tripyard.operators.cleaning import enrich_trips, facts_of_all_months
 from tripyard.session import path_join, use_utc
-from tripyard.sources.landing import SOURCE_FILE, TIMESTAMP_FORMAT, all_files_glob, month_glob
+from tripyard.sources.landing import SOURCE_FILE, TIMESTAMP_FORMAT, all_files_glob, month_glob, read_feed_files
 
 MONTH = "month"
+FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
 
 def feed_stream(
@@ -55,6 +56,7 @@ def _landed(reader: DataFrameReader | DataStreamReader, feed: Feed, landing_root
     reader = (
         reader.schema(feed.schema)
         .option("header", "true")
+        .option("enforceSchema", str(feed.by_position).lower())  # elsewhere, a file with other columns is an error
         .option("sep", feed.sep)
         .option("timestampFormat", TIMESTAMP_FORMAT)
         .option("ignoreLeadingWhiteSpace", "false")
@@ -90,16 +92,18 @@ def store_new_rows(batch: DataFrame, feed: Feed, table_path: str) -> None:
     """Clean one micro-batch and append the rows its months do not hold yet."""
     spark = batch.sparkSession
     use_utc(spark)
-    rows = fill_defaults(valid_trips(batch, feed), feed.defaults)
-    rows = rows.withColumn(MONTH, month_of_file(SOURCE_FILE)).drop(SOURCE_FILE).dropDuplicates()
-    new = enrich_trips(rows, feed)
-    months = [r[0] for r in new.select(MONTH).distinct().collect()]
-    if not months:
-        return
-    stored = read_month_facts(spark, feed, table_path).filter(F.col(MONTH).isin(months))
-    cond = [new[c].eqNullSafe(stored[c]) for c in new.columns]
-    fresh = new.join(stored, cond, "left_anti")
-    fresh.write.mode("append").partitionBy(MONTH).parquet(table_path)
+    new = facts_of_all_months(batch, feed)
+    new = new.select(*[c for c in new.columns if c != MONTH], MONTH).persist()
+    try:
+        months = [r[0] for r in new.select(MONTH).distinct().collect()]
+        if not months:
+            return
+        stored = read_month_facts(spark, feed, table_path).filter(F.col(MONTH).isin(months))
+        cond = [new[c].eqNullSafe(stored[c]) for c in new.columns]
+        fresh = new.join(stored, cond, "left_anti")
+        fresh.write.mode("append").partitionBy(MONTH).parquet(table_path)
+    finally:
+        new.unpersist()
 
 
 def ingest_feed(
@@ -111,11 +115,23 @@ def ingest_feed(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Stream a feed's landing files into its multi-month fact table."""
+    """Stream a feed's landing files into its multi-month fact table.
+
+    The stream itself carries the names of new files. Each batch reads its files like
+    the monthly job, with columns bound by the names in their headers.
+    """
     use_utc(spark)
-    stream = feed_stream(spark, feed, landing_root, max_files_per_trigger)
-    return _start(stream, checkpoint, lambda df, _id: store_new_rows(df, feed, table_path),
-                  available_now=available_now)
+    reader = spark.readStream.format("binaryFile").schema(FILE_SCHEMA)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    files = reader.load(all_files_glob(landing_root, feed)).select("path")
+
+    def handler(batch: DataFrame, _id: int) -> None:
+        paths = [r.path for r in batch.collect()]
+        if paths:
+            store_new_rows(read_feed_files(batch.sparkSession, feed, paths, with_source_file=True), feed, table_path)
+
+    return _start(files, checkpoint, handler, available_now=available_now)
 
 
 def _overwrite_result(path: str):
