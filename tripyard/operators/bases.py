@@ -8,7 +8,7 @@ and bounded; the planner's size check decides whether it is broadcast.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripyard.functions.text import fold_text
@@ -65,6 +65,68 @@ def minutes_by_base(
     return joined.groupBy(*groups.keys()).agg((F.sum("_seconds") / F.lit(60)).cast("double").alias(total))
 
 
+def filing_date(text: str | Column) -> Column:
+    """The date of ``yyyy-MM-dd`` or ``MM/dd/yyyy``; null for any other text."""
+    c = F.col(text) if isinstance(text, str) else text
+    iso = F.regexp_replace(c, "^([0-9]{2})/([0-9]{2})/([0-9]{4})$", "$3-$1-$2")
+    return F.when(iso.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), iso.try_cast("date"))
+
+
+def base_history(bases: DataFrame) -> DataFrame:
+    """``BaseLicenseNumber``, ``history``: what each licence's record said from each filing date on.
+
+    Of several records filed on one day, the one with the latest time counts, then the
+    one with the greatest type, city and endorsement; null is the lowest. Records
+    without a readable filing date are left out.
+    """
+    record = F.struct("filed_time", "type_of_base", F.col("address.city").alias("city"), "shl_endorsed")
+    dated = bases.select(F.col("license_number").alias("BaseLicenseNumber"), filing_date("filed_date").alias("filed"), record.alias("record"))
+    days = dated.filter("filed is not null").groupBy("BaseLicenseNumber", "filed").agg(F.max("record").alias("record"))
+    return days.groupBy("BaseLicenseNumber").agg(F.collect_list(F.struct("filed", "record")).alias("history"))
+
+
+def with_base_in_force(trips: DataFrame, bases: DataFrame) -> DataFrame:
+    """Add to each trip the filing date, type, city and endorsement of its base that were in force at pickup.
+
+    In force is the last record filed up to the pickup's day (UTC). Each licence meets
+    its trips once, with its whole history, so trips are never multiplied; a trip
+    without a base, or from before its first filing, gets nulls.
+    """
+    joined = trips.join(base_history(bases), "BaseLicenseNumber", "left")
+    filed = F.filter("history", lambda r: r.filed <= F.to_date("PickupTime"))
+    last = F.array_max(filed)
+    return joined.select(
+        *trips.columns, last.filed.alias("BaseFiledOn"), last.record.type_of_base.alias("BaseType"),
+        last.record.city.alias("AddressCity"), last.record.shl_endorsed.alias("ShlEndorsed"))
+
+
+def peak_trips(trips: DataFrame, base: str = "BaseLicenseNumber", pickup: str = "PickupTime", dropoff: str = "DropTime") -> DataFrame:
+    """The most trips that each base has under way at once, and the first instant with that many.
+
+    A trip is under way from its pickup until just before its drop-off; trips without
+    both times or without a duration are left out. A null base is a base of its own.
+
+    Starts and ends are first added up per instant, then per day. Each day starts with
+    the total of the days before, so even a base with a large share of all trips is
+    spread over many tasks, which see at most one row for each second of a day.
+    """
+    under_way = trips.filter(F.col(dropoff) > F.col(pickup))
+    changes = under_way.select(base, F.inline(F.array(
+        F.struct(F.col(pickup).alias("at"), F.lit(1).cast("long").alias("change")),
+        F.struct(F.col(dropoff).alias("at"), F.lit(-1).cast("long").alias("change")))))
+    changes = changes.groupBy(base, F.to_date("at").alias("day"), "at").agg(F.sum("change").alias("change"))
+    earlier = Window.partitionBy(base).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = changes.groupBy(base, "day").agg(F.sum("change").alias("change")).select(
+        F.col(base).alias("_base"), F.col("day").alias("_day"), F.coalesce(F.sum("change").over(earlier), F.lit(0)).alias("before"))
+    within = Window.partitionBy(base, "day").orderBy("at")
+    running = changes.select(base, "day", "at", F.sum("change").over(within).alias("trips"))
+    peaks = running.groupBy(base, "day").agg(F.max("trips").alias("trips"), F.max_by("at", F.struct("trips", -F.unix_micros("at"))).alias("at"))
+    peaks = peaks.join(days, F.col(base).eqNullSafe(F.col("_base")) & (F.col("day") == F.col("_day")))
+    total = F.col("before") + F.col("trips")
+    return peaks.groupBy(base).agg(
+        F.max(total).alias("peak_trips"), F.max_by("at", F.struct(total.alias("n"), -F.unix_micros("at"))).alias("peak_time"))
+
+
 def sort_report(df: DataFrame, keys: list[str]) -> DataFrame:
     """Global ascending sort, nulls first."""
     return df.orderBy(*[F.col(k).asc_nulls_first() for k in keys])

@@ -16,11 +16,14 @@ from pyspark.sql import functions as F
 from tripyard.feeds import DEFAULT_MONTH, FHV, GREEN, YELLOW, Feed, check_month
 from tripyard.functions.landing import month_of_file
 from tripyard.functions.trips import trip_seconds
+from tripyard.operators import copies as copy_ops
 from tripyard.operators.cleaning import clean_trips
 from tripyard.session import fresh_dir, use_utc
 from tripyard.sources.landing import SOURCE_FILE
 from tripyard.sources.tables import RawTables
+from tripyard.warehouse.tables import WAREHOUSE_DB, create_database, publish_table
 
+COPIES_TABLE = "IncompleteTripCopies"
 ALL_FEEDS = (YELLOW, GREEN, FHV)
 METERED = (YELLOW, GREEN)
 
@@ -228,3 +231,29 @@ def kept_rows(spark: SparkSession, tables_dir: str, feed: Feed, month: str = DEF
     """Raw rows of a month that pass every rule (before repeat removal)."""
     raw = _raw(spark, tables_dir, feed, check_month(month))
     return raw.filter(reject_reason(feed).isNull())
+
+
+def incomplete_trip_copies(
+    spark: SparkSession, tables_dir: str, location: str | None = None, database: str = WAREHOUSE_DB
+) -> DataFrame:
+    """Per feed and landing month, the distinct raw rows and those of them that are incomplete copies of another.
+
+    The copies themselves are kept in the table ``IncompleteTripCopies`` with their feed
+    and month; a column that a feed lacks is null there.
+    """
+    counts, copies = [], []
+    for feed in ALL_FEEDS:
+        raw = _raw(spark, tables_dir, feed).withColumn("month", month_of_file(SOURCE_FILE)).drop(SOURCE_FILE)
+        path = fresh_dir(spark, "distinct_rows")
+        raw.filter("month is not null").distinct().write.parquet(path)
+        rows = spark.read.parquet(path)
+        telling = [feed.pickup, feed.dropoff, *(["total_amount"] if feed in METERED else ["Dispatching_base_number"]), *feed.zones]
+        found = copy_ops.incomplete_copies(rows, ["month"], telling)
+        copies.append(found.select(F.lit(feed.name).alias("feed"), *found.columns))
+        counts.append(rows.groupBy("month").agg(F.count("*").alias("distinct_rows")).withColumn("feed", F.lit(feed.name)))
+    create_database(spark, database)
+    found = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), copies)
+    publish_table(spark, found, database, COPIES_TABLE, location or fresh_dir(spark, "warehouse"))
+    stored = spark.table(f"{database}.{COPIES_TABLE}").groupBy("feed", "month").agg(F.count("*").alias("found"))
+    return _union(counts).join(stored, ["feed", "month"], "left").select(
+        "feed", "month", "distinct_rows", F.coalesce("found", F.lit(0)).cast("long").alias("incomplete_copies"))

@@ -17,7 +17,7 @@ from tripyard.functions.text import fold_text
 from tripyard.functions.trips import SHARED, trip_seconds
 from tripyard.operators import bases as base_ops
 from tripyard.operators import consolidation
-from tripyard.operators.cleaning import fill_defaults, valid_trips
+from tripyard.operators.cleaning import facts_of_all_months, fill_defaults, valid_trips
 from tripyard.plans.facts import month_fact
 from tripyard.session import use_utc
 from tripyard.sources.json import RATE_CODE_SCHEMA, parse_json_lines
@@ -264,6 +264,18 @@ def unmatched_base_trips(spark: SparkSession, tables_dir: str, month: str = DEFA
     return base_ops.unmatched_licences(raw.feed(FHV, month), raw.bases())
 
 
+def fhv_trips_with_base(spark: SparkSession, tables_dir: str, month: str = DEFAULT_MONTH) -> DataFrame:
+    """The month's for-hire trips with what the base listing said about their base when they began."""
+    trips = month_fact(spark, tables_dir, FHV, month)
+    return base_ops.with_base_in_force(trips, RawTables(spark, tables_dir).bases())
+
+
+def base_peak_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The most for-hire trips that each base had under way at once, over all landing months."""
+    use_utc(spark)
+    return base_ops.peak_trips(facts_of_all_months(RawTables(spark, tables_dir).feed(FHV, keep_source_file=True), FHV))
+
+
 def repeated_base_licences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Licences listed more than once, with records and distinct versions."""
     return base_ops.repeated_licences(RawTables(spark, tables_dir).bases())
