@@ -5,7 +5,9 @@ import datetime as dt
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tripyard.feeds import FEEDS
+from tripyard.feeds import FEEDS, ROUTE_DAY_KEY
+from tripyard.functions.text import fold_text
+from tripyard.operators.consolidation import key_profile
 from tripyard.plans import reports
 from tripyard.sources.json import BASES_SCHEMA
 
@@ -42,3 +44,17 @@ def test_listing_changes(spark, tmp_dir):
         ("B1", "city", "2018-04-01", "2018-02-03", ["QUEENS"], [None, "BRONX"]),
         ("B3", "endorsement", "2018-01-02", "2018-01-01", ["NO"], [None]),
         ("B3", "type", "2018-01-02", "2018-01-01", ["A"], ["B"])]
+
+
+def test_any_white_space_is_stripped(spark):
+    rows = spark.createDataFrame([(" Bronx　\t",), (" a b ",), (None,)], "t string")
+    assert [r[0] for r in rows.select(fold_text("t")).collect()] == ["BRONX", "A B", None]
+
+
+def test_a_key_with_a_null_counts_once(spark):
+    """Made-up route-days: one in all feeds, and one without a year in all feeds."""
+    keys = ", ".join(f"{c} int" for c in ROUTE_DAY_KEY)
+    rows = spark.createDataFrame([(1, 2, 2018, 12, 1), (1, 2, None, None, None), (1, 2, None, None, None)], keys)
+    alone = spark.createDataFrame([(3, 3, None, 12, 1)], keys)
+    found = key_profile(rows, rows.union(alone), rows.union(alone))
+    assert {r.branch: (r["keys"], r.output_rows) for r in found.collect()} == {"all_three": (1, 1), "fhv_only": (1, 2), "no_fhv": (1, 0)}

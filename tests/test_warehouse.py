@@ -90,8 +90,12 @@ def test_refresh_replaces_months_and_resumes(spark, tmp_dir):
     assert _counts(refresh.resume_monthly_refresh(spark, landing, loc, "201811", db)) == expected
     for t in ("FhvTaxiTripData", "GreenTaxiTripData", "YellowTaxiTripData"):
         assert spark.table(f"{db}.{t}").filter(F.col("TripMonth") != 11).count() == 0
-    # A second resume skips every step and changes nothing.
+    # Nothing is left to resume, so a second one reads the files again, changed ones too.
     assert _counts(refresh.resume_monthly_refresh(spark, landing, loc, "201811", db)) == expected
+    os.remove(os.path.join(landing, "YellowTaxiTripData_201811.csv"))
+    with open(os.path.join(landing, "YellowTaxiTripData_201811.csv"), "w") as f:
+        f.write(",".join(YELLOW.columns) + "\n")
+    assert _counts(refresh.resume_monthly_refresh(spark, landing, loc, "201811", db))["YellowTaxiTripData"] == 0
 
 
 def test_dim_bases_keeps_every_record(spark, small, tmp_dir):

@@ -16,8 +16,8 @@ TIMESTAMP = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}([ T][0-9]{1,2}:[0-9]{2}(:[0-9]{2}(
 
 
 def stripped(x: str | Column) -> Column:
-    """Text without the white space around it."""
-    return F.regexp_replace(_c(x), r"^\s+|\s+$", "")
+    """Text without the white space around it, of any kind in Unicode."""
+    return F.regexp_replace(_c(x), r"(?U)^\s+|\s+$", "")
 
 
 def fold_text(x: str | Column) -> Column:

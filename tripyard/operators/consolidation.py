@@ -161,7 +161,11 @@ def size_check(
 
 
 def key_profile(fhv: DataFrame, green: DataFrame, yellow: DataFrame) -> DataFrame:
-    """Keys and consolidated rows by which feeds share the key."""
+    """Keys and consolidated rows by which feeds share the key.
+
+    A key holding a null matches no other feed's rows. It counts as one key all the
+    same, with the for-hire trips if there are any.
+    """
     sizes = route_day_sizes(fhv, green, yellow)
     has_f, has_g, has_y = (F.col(c) > 0 for c in ("fhv_rows", "green_rows", "yellow_rows"))
     branch = (
@@ -171,6 +175,5 @@ def key_profile(fhv: DataFrame, green: DataFrame, yellow: DataFrame) -> DataFram
         .when(has_y, F.lit("fhv_yellow"))
         .otherwise(F.lit("fhv_only"))
     )
-    return sizes.groupBy(branch.alias("branch")).agg(
-        F.count(F.lit(1)).alias("keys"), F.sum("expected_rows").cast("long").alias("output_rows")
-    )
+    keys = sizes.groupBy(*ROUTE_DAY_KEY).agg(F.max_by(branch, "fhv_rows").alias("branch"), F.sum("expected_rows").alias("rows"))
+    return keys.groupBy("branch").agg(F.count(F.lit(1)).alias("keys"), F.sum("rows").cast("long").alias("output_rows"))

@@ -14,15 +14,19 @@ from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from tripyard.feeds import DEFAULT_MONTH, FEEDS, YELLOW, Feed, check_month
+from tripyard.functions.landing import month_of_file
 from tripyard.functions.text import text_to_double, text_to_int, text_to_timestamp
-from tripyard.operators.cleaning import clean_trips, filter_period
-from tripyard.plans.facts import month_fact
+from tripyard.operators.cleaning import clean_trips, facts_of_all_months, filter_period
+from tripyard.operators.clustering import admitting_share, along_curve, value_ranges
+from tripyard.plans.facts import MONTH_PROPERTY, month_fact
 from tripyard.plans.reports import trip_time_by_base
 from tripyard.session import fresh_dir, path_join, use_utc
 from tripyard.sources.landing import month_glob
+from tripyard.sources.tables import RawTables
 from tripyard.warehouse import tables as wh
 
 SCRATCH_DB = "tripyard_scratch"
+CLUSTERED_TABLE = "YellowTripsByRoute"
 
 
 def _same_rows(a: DataFrame, b: DataFrame) -> bool:
@@ -112,6 +116,75 @@ def drop_and_register_table(
     return spark.createDataFrame(out, "stage string, stage_no int, listed boolean, row_count bigint")
 
 
+def fact_table_replacement(
+    spark: SparkSession, tables_dir: str, location: str | None = None, database: str = wh.WAREHOUSE_DB
+) -> DataFrame:
+    """Load every landing month, in order, into its feed's fact table, each load replacing the whole table.
+
+    After each load, reports the rows read through the table's name and those in all
+    files that its loads have left on disk.
+    """
+    use_utc(spark)
+    replacer = wh.TableReplacer(spark, location or fresh_dir(spark, "warehouse"), database)
+    out = []
+    for feed in FEEDS.values():
+        for month in landing_months(spark, tables_dir, feed):
+            replacer.replace(month_fact(spark, tables_dir, feed, month), feed.table, {MONTH_PROPERTY: month})
+            out.append((feed.table, month, spark.table(f"{database}.{feed.table}").count(), replacer.stored_rows(feed.table)))
+    return spark.createDataFrame(out, "table_name string, month string, row_count bigint, stored_rows bigint")
+
+
+def managed_and_external_tables(
+    spark: SparkSession, rows: DataFrame, folder: str | None = None, database: str = wh.WAREHOUSE_DB
+) -> DataFrame:
+    """Save ``rows`` as a managed and as an external table, drop both, and count the rows their files still hold.
+
+    The catalog owns the files of the managed table and deletes them with it; the
+    external table's files stay.
+    """
+    wh.create_database(spark, database)
+    external = path_join(folder or fresh_dir(spark, "external"), "YellowDataTabla")
+    out = []
+    for table, path in (("YellowDataManaged", None), ("YellowDataTabla", external)):
+        name = f"{database}.{table}"
+        wh.save_table(rows, name, "overwrite", path=path)
+        kind, files, count = wh.table_facts(spark, name)["kind"], wh.table_location(spark, name), spark.table(name).count()
+        wh.drop_table(spark, name)
+        try:
+            left = spark.read.schema(rows.schema).parquet(files).count()
+        except AnalysisException:  # the folder is gone
+            left = 0
+        out.append((table, kind, count, left))
+    return spark.createDataFrame(out, "table_name string, kind string, row_count bigint, rows_after_drop bigint")
+
+
+def route_clustered_facts(
+    spark: SparkSession, tables_dir: str, location: str | None = None, files: int = 128, database: str = wh.WAREHOUSE_DB
+) -> DataFrame:
+    """Store the yellow trips of all months by zones and day at once, and report how many files a question reads.
+
+    For a pickup zone, a drop-off zone, a day and all three together: the share of files
+    that may hold a row's own value, on average over all rows, if the rows were stored by
+    pickup time, and as they are stored. ``files`` should grow with the table, to keep
+    files at a few hundred megabytes.
+    """
+    use_utc(spark)
+    source = path_join(fresh_dir(spark, "clustering"), "facts")
+    facts_of_all_months(RawTables(spark, tables_dir).feed(YELLOW, keep_source_file=True), YELLOW).drop("month").write.parquet(source)
+    rows = spark.read.parquet(source)
+    columns = {"pickup": F.col("PickupLocationId"), "dropoff": F.col("DropLocationId"), "day": F.unix_date(F.to_date("PickupTime"))}
+    wh.create_database(spark, database)
+    wh.publish_table(spark, along_curve(rows, columns, files), database, CLUSTERED_TABLE, location or fresh_dir(spark, "warehouse"))
+    stored = spark.table(f"{database}.{CLUSTERED_TABLE}")
+    after = value_ranges(stored, F.col("_metadata.file_path"), columns)
+    before = value_ranges(rows.repartitionByRange(max(len(after[0]), 1), "PickupTime"), F.spark_partition_id(), columns)
+    values, count = [*columns.values()], stored.count()
+    questions = {"pickup_zone": [0], "dropoff_zone": [1], "day": [2], "route_day": [0, 1, 2]}
+    out = [(name, count, *(admitting_share(rows, [values[i] for i in of], [ranges[i] for i in of]) for ranges in (before, after)))
+           for name, of in questions.items()]
+    return spark.createDataFrame(out, "question string, stored_rows bigint, share_before double, share_after double")
+
+
 def report_global_view(spark: SparkSession, tables_dir: str, month: str = DEFAULT_MONTH) -> DataFrame:
     """Publish the base trip-time report as a session view and an application-wide view.
 
@@ -214,9 +287,6 @@ def yellow_period_extract(
 
 def landing_months(spark: SparkSession, tables_dir: str, feed: Feed) -> list[str]:
     """Landing months present in a feed's raw table (a handful of values)."""
-    from tripyard.functions.landing import month_of_file
-    from tripyard.sources.tables import RawTables
-
     raw = RawTables(spark, tables_dir).feed(feed, keep_source_file=True)
     rows = raw.select(month_of_file("source_file").alias("m")).distinct().collect()
     return sorted(r["m"] for r in rows if r["m"])

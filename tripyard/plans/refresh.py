@@ -3,12 +3,12 @@
 A refresh rebuilds the three fact tables for one landing month and then the
 consolidated table from them. Each step publishes its table to a fresh
 version folder, registers it, and only then appends a line to a durable
-progress log kept beside the tables. A rerun for the same month reads the
-log: a step whose latest entry is for this month is skipped (its table is
-re-registered from the logged folder, so a lost catalog is rebuilt), any
-other step is redone. The consolidated table is rebuilt unless its logged
-inputs are exactly the current month's fact versions. A step that stopped
-mid-write left only an unregistered, unlogged folder, which is never read.
+progress log kept beside the tables. The consolidated table ends a run, so
+the entries after its last one belong to a run that has stopped. A rerun for
+the same month skips the steps that this run has completed (their tables are
+re-registered from the logged folders, so a lost catalog is rebuilt) and does
+all others anew. A step that stopped mid-write left only an unregistered,
+unlogged folder, which is never read.
 """
 
 from __future__ import annotations
@@ -44,15 +44,18 @@ def log_path(location: str) -> str:
     return path_join(location, "_refresh_log")
 
 
-def read_log(spark: SparkSession, location: str) -> dict[str, dict]:
-    """Latest completed entry per table from the progress log (a few rows)."""
+def stopped_run(spark: SparkSession, location: str) -> dict[str, dict]:
+    """Each table's latest log entry since the last finished run (a few rows)."""
     try:
         rows = spark.read.schema(LOG_SCHEMA).json(log_path(location)).collect()
     except AnalysisException:
         return {}
     latest: dict[str, dict] = {}
     for r in sorted(rows, key=lambda r: r["finished_at"]):
-        latest[r["table_name"]] = r.asDict()
+        if r["table_name"] == CONSOLIDATED_TABLE:
+            latest = {}
+        else:
+            latest[r["table_name"]] = r.asDict()
     return latest
 
 
@@ -119,12 +122,13 @@ def resume_monthly_refresh(
 ) -> DataFrame:
     """Complete a refresh for ``month`` that may have stopped after any step.
 
-    Steps already completed for this month are skipped; the rest are redone.
-    Afterwards every table holds exactly the rows of an uninterrupted run.
+    Steps that the stopped run has completed for this month are skipped; the rest are
+    redone, and so is everything after a finished run, whose files may have changed
+    since. Afterwards every table holds exactly the rows of an uninterrupted run.
     """
     m = check_month(month)
     create_database(spark, database)
-    done = read_log(spark, location)
+    done = stopped_run(spark, location)
     paths: dict[str, str] = {}
     for feed in FACT_FEEDS:
         entry = done.get(feed.table)
@@ -134,11 +138,5 @@ def resume_monthly_refresh(
             paths[feed.table] = entry["path"]
         else:
             paths[feed.table] = run_fact_step(spark, feed, landing_root, location, m, database)
-    inputs = ",".join(paths[f.table] for f in FACT_FEEDS)
-    entry = done.get(CONSOLIDATED_TABLE)
-    if entry and entry["month"] == m and entry["inputs"] == inputs:
-        register_table(spark, f"{database}.{CONSOLIDATED_TABLE}", entry["path"],
-                       properties={MONTH_PROPERTY: m}, replace=True)
-    else:
-        run_consolidated_step(spark, location, m, database, paths)
+    run_consolidated_step(spark, location, m, database, paths)
     return row_counts(spark, database)

@@ -146,13 +146,17 @@ fg AS (SELECT COALESCE(f.PickupLocationId, g.PickupLocationId) AS PickupLocation
               COALESCE(f.TripDay, g.TripDay) AS TripDay, f.n AS fn, g.n AS gn
        FROM f FULL JOIN g ON f.PickupLocationId = g.PickupLocationId AND f.DropLocationId = g.DropLocationId
          AND f.TripYear = g.TripYear AND f.TripMonth = g.TripMonth AND f.TripDay = g.TripDay),
-k AS (SELECT COALESCE(fg.fn, 0) AS fn, COALESCE(fg.gn, 0) AS gn, COALESCE(y.n, 0) AS yn
+k AS (SELECT COALESCE(fg.PickupLocationId, y.PickupLocationId) AS a, COALESCE(fg.DropLocationId, y.DropLocationId) AS b,
+             COALESCE(fg.TripYear, y.TripYear) AS c, COALESCE(fg.TripMonth, y.TripMonth) AS d, COALESCE(fg.TripDay, y.TripDay) AS e,
+             COALESCE(fg.fn, 0) AS fn, COALESCE(fg.gn, 0) AS gn, COALESCE(y.n, 0) AS yn
       FROM fg FULL JOIN y ON fg.PickupLocationId = y.PickupLocationId AND fg.DropLocationId = y.DropLocationId
          AND fg.TripYear = y.TripYear AND fg.TripMonth = y.TripMonth AND fg.TripDay = y.TripDay)
-SELECT CASE WHEN fn = 0 THEN 'no_fhv' WHEN gn > 0 AND yn > 0 THEN 'all_three'
-            WHEN gn > 0 THEN 'fhv_green' WHEN yn > 0 THEN 'fhv_yellow' ELSE 'fhv_only' END AS branch,
-       COUNT(*) AS keys, CAST(SUM(fn * GREATEST(gn, 1) * GREATEST(yn, 1)) AS BIGINT) AS output_rows
-FROM k GROUP BY 1
+SELECT branch, COUNT(*) AS keys, CAST(SUM(n) AS BIGINT) AS output_rows
+FROM (SELECT ARG_MAX(CASE WHEN fn = 0 THEN 'no_fhv' WHEN gn > 0 AND yn > 0 THEN 'all_three'
+                          WHEN gn > 0 THEN 'fhv_green' WHEN yn > 0 THEN 'fhv_yellow' ELSE 'fhv_only' END, fn) AS branch,
+             SUM(fn * GREATEST(gn, 1) * GREATEST(yn, 1)) AS n
+      FROM k GROUP BY a, b, c, d, e)
+GROUP BY branch
 """
 
 DAILY_TRIPS_BY_FEED_SQL = f"""

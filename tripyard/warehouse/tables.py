@@ -4,7 +4,7 @@ Fact, dimension and consolidated tables are external Parquet tables. A
 publish writes the new rows to a fresh version folder below the table's
 chosen location and only then points the catalog entry at it, so readers
 never see a partly written table and a failed run leaves the previous
-version in place. Earlier version folders are left for a retention job.
+version in place. ``TableReplacer`` also deletes the versions it has replaced.
 """
 
 from __future__ import annotations
@@ -122,15 +122,16 @@ def publish_table(
     table: str,
     location: str,
     properties: dict[str, str] | None = None,
+    path: str | None = None,
 ) -> str:
     """Replace ``database.table`` in full with ``df``, stored below ``location``.
 
     The rows go to a new version folder first; the catalog entry moves to it
     only after the write has completed. An entry with the same columns is pointed
     to the new folder, so that readers always find the table; one with others is
-    dropped and made anew. Returns the version folder.
+    dropped and made anew. Returns the version folder, ``path`` if given.
     """
-    path = new_version_path(location, table)
+    path = path or new_version_path(location, table)
     df.write.mode("errorifexists").parquet(path)
     name = f"{database}.{table}"
     if spark.catalog.tableExists(name) and _same_columns(spark.table(name), df):
@@ -144,6 +145,47 @@ def publish_table(
     return path
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder on any file system that Spark can write to."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hadoop, True)
+
+
+class TableReplacer:
+    """Replaces tables in full, load after load, and keeps one version of each on disk.
+
+    The table's name stays readable throughout. Once it points to the new rows, the
+    version before is deleted, so queries that began before must have ended or be run
+    again. A load that fails leaves the table as it was and deletes what it has written.
+    Only versions that this object wrote are deleted; those of earlier runs are left.
+    """
+
+    def __init__(self, spark: SparkSession, location: str, database: str = WAREHOUSE_DB):
+        self.spark, self.location, self.database = spark, location, create_database(spark, database)
+        self._written: dict[str, str] = {}
+
+    def replace(self, df: DataFrame, table: str, properties: dict[str, str] | None = None) -> None:
+        path = new_version_path(self.location, table)
+        try:
+            publish_table(self.spark, df, self.database, table, self.location, properties, path)
+        except BaseException:
+            remove_folder(self.spark, path)
+            raise
+        before = self._written.get(table)
+        self._written[table] = path
+        if before:
+            remove_folder(self.spark, before)
+
+    def stored_rows(self, table: str) -> int:
+        """Rows in all data files below the table's folder, of whatever version."""
+        return self.spark.read.option("recursiveFileLookup", "true").parquet(path_join(self.location, table)).count()
+
+
+def table_location(spark: SparkSession, name: str) -> str:
+    """The folder with a table's files."""
+    return next(r.data_type for r in describe_table(spark, name).collect() if r.col_name == "Location")
+
+
 def _same_columns(table: DataFrame, df: DataFrame) -> bool:
     return [(f.name, f.dataType) for f in table.schema] == [(f.name, f.dataType) for f in df.schema]
 
