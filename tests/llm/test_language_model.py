@@ -73,3 +73,13 @@ def test_empty(spark):
     assert text_log_probabilities(docs, "true").count() == 0
     one = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
     assert text_log_probabilities(one, "false").first().train_tokens == 0
+
+
+def test_long_unseen_words_cost_as_much_per_letter_as_short_ones(spark):
+    rng = random.Random(4)
+    word = lambda n: "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=n))
+    rows = [(i, " ".join(word(rng.randrange(2, 9)) for _ in range(200)), True) for i in range(20)]
+    rows += [(100 + n, word(n), False) for n in (100, 400, 40_000)]
+    found = text_log_probabilities(spark.createDataFrame(rows, "doc_id long, text string, training boolean"), "training").collect()
+    bits = {r.doc_id - 100: r.bits_per_byte for r in found if r.doc_id > 99}
+    assert bits[400] == pytest.approx(bits[100], rel=0.15) and bits[40_000] == pytest.approx(bits[100], rel=0.15)

@@ -166,10 +166,14 @@ def text_log_probabilities(docs: DataFrame, training: str, id: str = "doc_id", t
         ends = np.cumsum(n_tokens)
         place = np.arange(ends[-1]) + np.repeat(np.arange(1, len(ends) + 1), n_tokens)
         before = np.vstack([np.full(len(place), tokens), counts[:-1, place - 1]])
-        spelling = 10.0 ** np.maximum(spelled[at[0, place]].astype(np.float64), -300)
+        spelling = spelled[at[0, place]].astype(np.float64)
         own = counts[0, place]
+        # The chance of a word that no training text holds is its spelling's times a factor, so what
+        # a float can't hold of a long one is added afterwards. For other words it doesn't matter.
+        held = np.maximum(spelling, -200)
+        beyond = np.where(own == 0, spelling - held, 0)
         score, base, known = (np.add.reduceat(x, ends - n_tokens) for x in (
-            np.log10(chances(spelling, counts[:, place], before, strengths)), np.log10(own + 1), (own > 0).astype(np.int64)))
+            np.log10(chances(10.0**held, counts[:, place], before, strengths)) + beyond, np.log10(own + 1), (own > 0).astype(np.int64)))
         n_bytes = row["n_bytes"].values.to_numpy()
         return pa.table({
             "doc_id": row["doc_id"].values, "training": row["training"].values, "n_tokens": n_tokens, "n_known": known,
