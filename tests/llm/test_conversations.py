@@ -44,3 +44,8 @@ def test_longest_conversations(spark, monkeypatch):
         found = {r.conv_id: (r.n_turns, r.text) for r in longest_conversations(turns).collect()}
         assert found == by_hand(rows)
     assert longest_conversations(turns.limit(0)).count() == 0
+
+
+def test_null_and_text_are_not_swapped(spark):
+    turns = spark.createDataFrame([(1, 0, None, "hi"), (2, 0, "hi", None)], "conv_id long, turn long, role string, text string")
+    assert {r.conv_id for r in longest_conversations(turns).collect()} == {1, 2}
