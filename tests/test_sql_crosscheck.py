@@ -39,6 +39,9 @@ CASES = {
     "duration_outliers": (quality.duration_outliers, sql.DURATION_OUTLIERS_SQL),
     "passenger_distribution": (quality.passenger_distribution, sql.PASSENGER_DISTRIBUTION_SQL),
     "duplicate_row_report": (quality.duplicate_row_report, sql.DUPLICATE_ROW_REPORT_SQL),
+    "consolidated_trip_shares": (reports.consolidated_trip_shares, sql.CONSOLIDATED_TRIP_SHARES_SQL),
+    "base_taxi_comparison": (reports.base_taxi_comparison, sql.BASE_TAXI_COMPARISON_SQL),
+    "shareable_trips": (reports.shareable_trips, sql.SHAREABLE_TRIPS_SQL),
     "trip_rejects": (quality.trip_rejects, sql.TRIP_REJECTS_SQL),
 }
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripyard.feeds import DROPOFF, PICKUP, ROUTE_DAY_KEY
 from tripyard.functions.text import fold_text
 from tripyard.functions.trips import trip_seconds
 
@@ -127,6 +128,33 @@ def peak_trips(trips: DataFrame, base: str = "BaseLicenseNumber", pickup: str =
         F.max(total).alias("peak_trips"), F.max_by("at", F.struct(total.alias("n"), -F.unix_micros("at"))).alias("peak_time"))
 
 
+def compare_with_taxis(trips: DataFrame, taxis: DataFrame, base: str = "BaseLicenseNumber") -> DataFrame:
+    """Each base's mean trip minutes beside those of taxis on the same route and day.
+
+    Only trips with a positive duration count. ``compared_trips`` are those whose
+    route-day has a taxi trip, ``base_minutes`` is their mean duration, and
+    ``taxi_minutes`` the mean, over the same trips, of the taxis' mean on each one's
+    route-day. A null base is a base of its own.
+
+    Both sides are added up per route-day before they meet, so that neither a busy
+    route nor a dominant base brings its trips together in one task.
+    """
+    seconds = trip_seconds(PICKUP, DROPOFF)
+
+    def per_route_day(df: DataFrame, *more: str) -> DataFrame:
+        rows = df.select(*more, *ROUTE_DAY_KEY, seconds.alias("seconds")).filter("seconds > 0")
+        return rows.groupBy(*more, *ROUTE_DAY_KEY).agg(F.count("*").alias("trips"), F.sum("seconds").alias("seconds"))
+
+    taxi = per_route_day(taxis).select(*ROUTE_DAY_KEY, (F.col("seconds") / F.col("trips")).alias("taxi_seconds"))
+    joined = per_route_day(trips, base).join(taxi, ROUTE_DAY_KEY, "left")
+    compared = F.when(F.col("taxi_seconds").isNotNull(), F.col("trips"))
+    sums = joined.groupBy(base).agg(
+        F.sum("trips").alias("trips"), F.coalesce(F.sum(compared), F.lit(0)).alias("compared_trips"),
+        F.sum(F.when(compared.isNotNull(), F.col("seconds"))).alias("own"), F.sum(compared * F.col("taxi_seconds")).alias("taxi"))
+    minutes = (F.try_divide(c, F.col("compared_trips") * 60).cast("double") for c in ("own", "taxi"))
+    return sums.select(base, "trips", "compared_trips", *(m.alias(name) for m, name in zip(minutes, ("base_minutes", "taxi_minutes"))))
+
+
 def sort_report(df: DataFrame, keys: list[str]) -> DataFrame:
     """Global ascending sort, nulls first."""
     return df.orderBy(*[F.col(k).asc_nulls_first() for k in keys])

@@ -17,7 +17,7 @@ number, so a hot route-day does not land in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripyard.feeds import ROUTE_DAY_KEY
@@ -177,3 +177,20 @@ def key_profile(fhv: DataFrame, green: DataFrame, yellow: DataFrame) -> DataFram
     )
     keys = sizes.groupBy(*ROUTE_DAY_KEY).agg(F.max_by(branch, "fhv_rows").alias("branch"), F.sum("expected_rows").alias("rows"))
     return keys.groupBy("branch").agg(F.count(F.lit(1)).alias("keys"), F.sum("rows").cast("long").alias("output_rows"))
+
+
+def value_shares(fhv: DataFrame, green: DataFrame, yellow: DataFrame, month: str, values: list[str]) -> DataFrame:
+    """How the consolidated rows of each ``month`` spread over ``values``, without building them.
+
+    The facts hold several months, and rows only match within one. Each joined
+    combination of per-key counts stands for the product of its counts. ``row_count``
+    is their sum, ``share`` its part of the month's rows.
+    """
+    keys = [month, *ROUTE_DAY_KEY]
+    sides = check_shared_columns(fhv, green, yellow, keys)
+    f, g, y = (
+        key_counts(df, keys, [c for c in sides[name] if c in values], f"_{name}")
+        for name, df in (("fhv", fhv), ("green", green), ("yellow", yellow)))
+    rows = F.col("_fhv") * F.coalesce("_green", F.lit(1)) * F.coalesce("_yellow", F.lit(1))
+    counts = f.join(g, keys, "left").join(y, keys, "left").groupBy(month, *values).agg(F.sum(rows).alias("row_count"))
+    return counts.withColumn("share", F.col("row_count") / F.sum("row_count").over(Window.partitionBy(month)))

@@ -11,13 +11,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tripyard.feeds import DEFAULT_MONTH, DROPOFF, FHV, GREEN, PICKUP, YELLOW, Feed
+from tripyard.feeds import (
+    DEFAULT_MONTH, DROPOFF, DROPOFF_ZONE, FHV, GREEN, PICKUP, PICKUP_ZONE, ROUTE_DAY_KEY, YELLOW, Feed, check_month,
+)
 from tripyard.functions.landing import month_of_file
 from tripyard.functions.text import fold_text
-from tripyard.functions.trips import SHARED, trip_seconds
+from tripyard.functions.trips import SHARED, SOLO, trip_seconds
 from tripyard.operators import bases as base_ops
-from tripyard.operators import consolidation
-from tripyard.operators.cleaning import facts_of_all_months, fill_defaults, valid_trips
+from tripyard.operators import consolidation, fares, sharing
+from tripyard.operators.cleaning import enrich_trips, facts_of_all_months, fill_defaults, valid_trips
 from tripyard.plans.facts import month_fact
 from tripyard.session import use_utc
 from tripyard.sources.json import RATE_CODE_SCHEMA, parse_json_lines
@@ -276,6 +278,41 @@ def base_peak_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     return base_ops.peak_trips(facts_of_all_months(RawTables(spark, tables_dir).feed(FHV, keep_source_file=True), FHV))
 
 
+def _every_month(spark: SparkSession, tables_dir: str, feed: Feed) -> DataFrame:
+    """The feed's facts of all landing months, after ``month``."""
+    use_utc(spark)
+    return facts_of_all_months(RawTables(spark, tables_dir).feed(feed, keep_source_file=True), feed)
+
+
+def base_taxi_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each dispatching base's trip minutes beside those of taxis on the same routes and days, over all months."""
+    fhv, *metered = (_every_month(spark, tables_dir, feed).select(*ROUTE_DAY_KEY, PICKUP, DROPOFF, *more)
+                     for feed, more in ((FHV, ["BaseLicenseNumber"]), (YELLOW, []), (GREEN, [])))
+    return base_ops.compare_with_taxis(fhv, metered[0].union(metered[1]))
+
+
+def shareable_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Solo trips of each feed and route, and the most shared rides that pairs of them could have made.
+
+    Records with the same times and zones are copies of one trip, in whatever month they landed.
+    """
+    use_utc(spark)
+    copies = []
+    for feed in ALL_FEEDS:
+        raw = RawTables(spark, tables_dir).feed(feed, keep_source_file=True).filter(month_of_file(SOURCE_FILE).isNotNull())
+        trips = enrich_trips(fill_defaults(valid_trips(raw, feed), feed.defaults), feed).filter(F.col("TripType") == SOLO)
+        copies.append(trips.select(F.lit(feed.name).alias("feed"), PICKUP_ZONE, DROPOFF_ZONE, PICKUP, DROPOFF).distinct())
+    return sharing.shareable_trips(copies[0].union(copies[1]).union(copies[2]), ["feed", PICKUP_ZONE, DROPOFF_ZONE])
+
+
+def fare_estimates(spark: SparkSession, tables_dir: str, month: str = DEFAULT_MONTH) -> DataFrame:
+    """The month's metered trips with the fare that trips of the landing months before it lead to expect."""
+    columns = ["VendorID", PICKUP, DROPOFF, PICKUP_ZONE, DROPOFF_ZONE, "RatecodeID", "passenger_count", "trip_distance", "fare_amount"]
+    yellow, green = (_every_month(spark, tables_dir, feed).select("month", F.lit(feed.name).alias("feed"), *columns) for feed in (YELLOW, GREEN))
+    trips = yellow.union(green)
+    return fares.expected_fares(trips.filter(F.col("month") == check_month(month)).drop("month"), trips.filter(F.col("month") < month))
+
+
 def repeated_base_licences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Licences listed more than once, with records and distinct versions."""
     return base_ops.repeated_licences(RawTables(spark, tables_dir).bases())
@@ -344,6 +381,12 @@ def consolidated_key_profile(spark: SparkSession, tables_dir: str, month: str =
     return consolidation.key_profile(*_three_facts(spark, tables_dir, month))
 
 
+def consolidated_trip_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each month's consolidated rows spread over affiliated bases, shared rides and green trip types."""
+    facts = (_every_month(spark, tables_dir, feed) for feed in (FHV, GREEN, YELLOW))
+    return consolidation.value_shares(*facts, "month", ["Dispatching_base_num", "SR_Flag", "trip_type"])
+
+
 def consolidated_rows(spark: SparkSession, tables_dir: str, month: str = DEFAULT_MONTH) -> DataFrame:
     """Consolidated rows computed straight from the raw landing tables (no warehouse)."""
     return consolidation.consolidate(*_three_facts(spark, tables_dir, month))

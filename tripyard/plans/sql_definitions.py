@@ -368,6 +368,48 @@ DAILY_PICKUPS_SQL = " UNION ALL ".join(
 )
 
 
+_EVERY_MONTH = ", ".join(f"{feed.name} AS ({fact_sql(feed, None)})" for feed in (YELLOW, GREEN, FHV))
+_ROUTE_DAY = "PickupLocationId, DropLocationId, TripYear, TripMonth, TripDay"
+
+CONSOLIDATED_TRIP_SHARES_SQL = f"""
+WITH {_EVERY_MONTH},
+y AS (SELECT month, {_ROUTE_DAY}, count(*) AS n FROM yellow GROUP BY ALL),
+rows AS (
+  SELECT month, f.Dispatching_base_num, f.SR_Flag, g.trip_type, coalesce(y.n, 1) AS n
+  FROM fhv f LEFT JOIN green g USING (month, {_ROUTE_DAY}) LEFT JOIN y USING (month, {_ROUTE_DAY})),
+counts AS (SELECT month, Dispatching_base_num, SR_Flag, trip_type, CAST(sum(n) AS BIGINT) AS row_count FROM rows GROUP BY ALL)
+SELECT *, row_count / sum(row_count) OVER (PARTITION BY month) AS share FROM counts
+"""
+
+BASE_TAXI_COMPARISON_SQL = f"""
+WITH {_EVERY_MONTH},
+taxis AS (
+  SELECT {_ROUTE_DAY}, avg(TripTimeInMinutes) AS taxi
+  FROM (SELECT {_ROUTE_DAY}, TripTimeInMinutes FROM yellow UNION ALL SELECT {_ROUTE_DAY}, TripTimeInMinutes FROM green)
+  WHERE TripTimeInMinutes > 0 GROUP BY ALL)
+SELECT BaseLicenseNumber, count(*) AS trips, count(taxi) AS compared_trips,
+  avg(TripTimeInMinutes) FILTER (taxi IS NOT NULL) AS base_minutes, avg(taxi) AS taxi_minutes
+FROM fhv LEFT JOIN taxis USING ({_ROUTE_DAY}) WHERE TripTimeInMinutes > 0 GROUP BY BaseLicenseNumber
+"""
+
+SHAREABLE_TRIPS_SQL = f"""
+WITH {_EVERY_MONTH},
+trips AS (
+  {" UNION ALL ".join(
+      f"(SELECT DISTINCT '{n}' AS feed, PickupLocationId, DropLocationId, PickupTime, DropTime FROM {n} WHERE TripType = 'SoloTrip')"
+      for n in ("yellow", "green", "fhv"))}),
+begins AS (
+  SELECT *, coalesce(PickupTime - lag(PickupTime) OVER route > INTERVAL 5 MINUTE, true) AS begins FROM trips
+  WINDOW route AS (PARTITION BY feed, PickupLocationId, DropLocationId ORDER BY PickupTime NULLS FIRST)),
+numbered AS (
+  SELECT *, sum(begins::INT) OVER (PARTITION BY feed, PickupLocationId, DropLocationId ORDER BY PickupTime NULLS FIRST ROWS UNBOUNDED PRECEDING) AS run
+  FROM begins),
+runs AS (SELECT feed, PickupLocationId, DropLocationId, run, count(*) AS trips FROM numbered GROUP BY ALL)
+SELECT feed, PickupLocationId, DropLocationId, CAST(sum(trips) AS BIGINT) AS solo_trips, CAST(sum(trips // 2) AS BIGINT) AS shared_rides
+FROM runs GROUP BY ALL
+"""
+
+
 def by_query() -> dict[str, str]:
     """Reference SQL per query name, for the queries SQL can state exactly."""
     return {
@@ -382,6 +424,9 @@ def by_query() -> dict[str, str]:
         "consolidated_trips": CONSOLIDATED_TRIPS_SQL,
         "consolidated_size_check": CONSOLIDATED_SIZE_CHECK_SQL,
         "consolidated_key_profile": CONSOLIDATED_KEY_PROFILE_SQL,
+        "consolidated_trip_shares": CONSOLIDATED_TRIP_SHARES_SQL,
+        "base_taxi_comparison": BASE_TAXI_COMPARISON_SQL,
+        "shareable_trips": SHAREABLE_TRIPS_SQL,
         "daily_trips_by_feed": DAILY_TRIPS_BY_FEED_SQL,
         "route_volumes": ROUTE_VOLUMES_SQL,
         "hourly_pickups_by_zone": HOURLY_PICKUPS_BY_ZONE_SQL,
