@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html import unescape
 
 import numpy as np
@@ -70,6 +71,11 @@ def parse(html: str) -> tuple[list[Node], list[tuple[int, str]]]:
     """
     nodes, pieces = [Node("", -1, 0, 0, 0, 0, 1)], []
     open_nodes, at, length, unseen = [0], 0, 0, 0
+    # An end tag of an inline element only reaches back to the innermost block, so open ones are counted by block.
+    blocks, counts = [0], Counter()
+
+    def open_key(tag: str) -> tuple[int, str]:
+        return (blocks[-1] if tag in INLINE else 0, tag)
 
     def add_text(text: str) -> None:
         nonlocal length
@@ -88,7 +94,9 @@ def parse(html: str) -> tuple[list[Node], list[tuple[int, str]]]:
         for _ in range(count):
             tag = nodes[open_nodes.pop()].tag
             unseen -= tag in UNSEEN
+            counts[open_key(tag)] -= 1
             if tag not in INLINE:
+                blocks.pop()
                 pieces.append((-1, "\n"))
 
     while match := _TAG.search(html, at):
@@ -98,12 +106,8 @@ def parse(html: str) -> tuple[list[Node], list[tuple[int, str]]]:
         if not tag:
             continue
         if match[1]:
-            for back, i in enumerate(reversed(open_nodes[1:]), 1):
-                if nodes[i].tag == tag:
-                    close(back)
-                    break
-                if tag in INLINE and nodes[i].tag not in INLINE:
-                    break
+            if counts[open_key(tag)]:
+                close(next(back for back, i in enumerate(reversed(open_nodes), 1) if nodes[i].tag == tag))
             continue
         if tag == "br":
             add_text(" ")
@@ -111,18 +115,17 @@ def parse(html: str) -> tuple[list[Node], list[tuple[int, str]]]:
             continue
         if tag not in INLINE:
             ends = ENDS.get(tag, {"p"})
-            for back, i in enumerate(reversed(open_nodes[1:]), 1):
-                if nodes[i].tag in ends or nodes[i].tag == "p":
-                    close(back)
-                    break
-                if nodes[i].tag not in INLINE:
-                    break
+            if nodes[blocks[-1]].tag in ends or nodes[blocks[-1]].tag == "p":
+                close(next(back for back, i in enumerate(reversed(open_nodes), 1) if i == blocks[-1]))
             pieces.append((-1, "\n"))
         parent = open_nodes[-1]
         label = 1 if 'data-keep="1"' in match[3] else 0 if 'data-keep="0"' in match[3] else nodes[parent].label
         nodes.append(Node(tag, parent, nodes[parent].depth + 1, _kinds(tag, match[3]), nodes[parent].children, length, label))
         nodes[parent].children += 1
         open_nodes.append(len(nodes) - 1)
+        counts[open_key(tag)] += 1
+        if tag not in INLINE:
+            blocks.append(len(nodes) - 1)
         unseen += tag in UNSEEN
         if tag in RAW:
             end = re.compile(f"</{re.escape(tag)}", re.I).search(html, at)

@@ -53,6 +53,8 @@ def made_up_page(rng: np.random.Generator) -> str:
             inside = f"<label>{text(1, 5)}</label><input name=q><p>{text(2, 20)}</p>"
         elif kind == "side":
             inside = f"<h3>{text(1, 4)}</h3><p>{text(4, 50)}</p><ul>{links(rng.integers(0, 6))}</ul>"
+        elif kind == "header" and rng.random() < 0.4:
+            inside = f"<h{(size := rng.integers(1, 4))}>{text(1, 4)}</h{size}>"
         else:
             inside = rng.choice([text(2, 40), f"<p>{text(2, 40)}</p>", f"<div>{text(1, 9)}</div><p>{text(2, 25)}</p>", f"<a href='#'>{text(2, 15)}</a>"])
         return f'<{tag}{name} data-keep="0">{inside}</{tag}>'
@@ -65,7 +67,13 @@ def made_up_page(rng: np.random.Generator) -> str:
             return f"<h2>{text(1, 8)}</h2><p>{text(5, 60)}</p>"
         return rng.choice([
             f"<ul>{''.join(f'<li>{text(2, 20)}</li>' for _ in range(rng.integers(2, 6)))}</ul>", f"<blockquote><p>{text(4, 50)}</p></blockquote>",
-            f"<table><tr><td>{text(1, 9)}</td><td>{text(1, 9)}</td></tr></table>", f"<div>{text(3, 60)}</div>", f"<pre>{text(2, 40)}</pre>"])
+            f"<table><tr><td>{text(1, 9)}</td><td>{text(1, 9)}</td></tr></table>", f"<div>{text(3, 60)}</div>", f"<pre>{text(2, 40)}</pre>",
+            f"{rng.choice(['', '<h2>' + text(1, 4) + '</h2>'])}<{(tag := rng.choice(['ul', 'ol']))}>{links(rng.integers(2, 9))}</{tag}>"])
+
+    def plain_block() -> str:
+        """A block of a page that is laid out without elements for text."""
+        inside = text(1, 100) if rng.random() < 0.8 else f"{text(3, 30)} <a href='#'>{text(1, 4)}</a> {text(1, 30)}<br><br>{text(3, 50)}"
+        return f"<div>{inside}</div>" if rng.random() < 0.8 else f"<div><div>{inside}</div></div>"
 
     def some(kinds: list[str]) -> str:
         return "".join(around(k) for k in kinds if rng.random() < 0.5)
@@ -74,15 +82,22 @@ def made_up_page(rng: np.random.Generator) -> str:
     title = f"<h1>{text(1, 3) if short else text(2, 14)}</h1>"
     if rng.random() < 0.2:
         title = f"<header>{title}</header>"
-    blocks = [f"<p><b>{text(1, 3)}</b></p>"] if short else [block() for _ in range(rng.integers(1, 14))]
+    elif not short and rng.random() < 0.25:
+        title = ""
+    kind = plain_block if rng.random() < 0.25 else block
+    blocks = [f"<p><b>{text(1, 3)}</b></p>"] if short else [kind() for _ in range(rng.integers(1, 14))]
     if rng.random() < 0.3:
         blocks.insert(rng.integers(len(blocks)), around(rng.choice(["advert", "notice", "related", "form"])))
     inner = title + "".join(blocks) + (around("comments") if rng.random() < 0.15 else "")
     open_tag, close_tag = [
         ("<article>", "</article>"), ("<main>", "</main>"), ('<div class="post-content">', "</div>"), ('<div id="main">', "</div>"),
-        ('<section class="story">', "</section>"), ("<main><article>", "</article></main>"), ("<div>", "</div>"), ("", "")][rng.integers(8)]
-    page = (some(["notice", "header", "menu", "advert", "form"]) + open_tag + inner + close_tag
-            + some(["related", "comments", "side", "advert", "form", "footer", "notice"]))
+        ('<section class="story">', "</section>"), ("<main><article>", "</article></main>"), ("<div>", "</div>"), ("", ""),
+        ("<table><tr><td>", "</td></tr></table>")][rng.integers(9)]
+    before, after = some(["notice", "header", "menu", "advert", "form"]), some(["related", "comments", "side", "advert", "form", "footer", "notice"])
+    if open_tag.startswith("<table") and rng.random() < 0.7:
+        page = f"<table><tr><td>{before}</td><td>{inner}</td><td>{after}</td></tr></table>"
+    else:
+        page = before + open_tag + inner + close_tag + after
     if rng.random() < 0.3:
         page = f'<div class="{rng.choice(["wrapper", "page", "container"])}">{page}</div>'
     return f'<html data-keep="1"><body>{page}</body></html>'
