@@ -42,6 +42,19 @@ def joined_evenly(rows: DataFrame, table: DataFrame, keys: list[str], held: str)
     return rows.join(hot, keys).unionByName(rest.join(table.filter(~frequent), keys))
 
 
+def gathered(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """Join batches of small rows into ones of about ``size`` bytes."""
+    held, n_bytes = [], 0
+    for batch in batches:
+        held.append(batch)
+        n_bytes += batch.nbytes
+        if n_bytes >= size:
+            yield pa.concat_batches(held)
+            held, n_bytes = [], 0
+    if held:
+        yield pa.concat_batches(held)
+
+
 def text_pieces(batches: Iterator[pa.RecordBatch], column: str, size: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches into runs of rows whose texts have about ``size`` bytes together.
 

@@ -3,8 +3,8 @@
 A word's chance follows from how often it came after the two words before it, after
 the last one, and at all; each of these is mixed with the next shorter one. Below them
 stands the chance of the word's spelling, letter by letter, from how the corpus's
-distinct words go on after the last one to four letters and after all of them. All
-counts are exact, and their tables grow with the corpus.
+distinct words go on after the last one to four letters and after all of them. Words'
+counts are exact, and all tables grow with the corpus.
 """
 
 from __future__ import annotations
@@ -12,17 +12,18 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripyard.llm.context_counts import PACKED, bucket_count, chances, contexts, item_keys, packed, totals, with_totals
-from tripyard.llm.frames import checkpointed, read_table, text_pieces
+from tripyard.llm.context_counts import PACKED, chances, contexts, distinct, item_keys, packed, squeezed, told_apart, totals, unsqueezed, with_totals
+from tripyard.llm.frames import checkpointed, gathered, read_table, text_pieces
 from tripyard.llm.word_hashes import mix, span_hashes, word_spans
 
 END = b"\n"  # the token after each text's last word; no word holds it
 START = np.uint64(1)  # the mark before each text's first word, and before each word's first letter
-PIECE_BYTES, PIECE_LETTERS = 1 << 22, 1 << 18
+PIECE_BYTES, PIECE_LETTERS = 1 << 24, 1 << 20
 WORDS_BEFORE, LETTERS_BEFORE = 2, 4
 WORD_STRENGTHS = [500.0, 50.0]  # after the last word, after the last two
 LETTER_STRENGTHS = [256.0, 30.0, 10.0, 5.0, 3.0, 2.0]  # after no letter, the last one to four, and all
@@ -35,7 +36,9 @@ def _token(word: bytes) -> np.uint64:
 def _distinct(piece: pa.RecordBatch) -> tuple[pa.Array, np.ndarray]:
     """The piece's distinct words, each followed by a space, and how often each occurs in training texts."""
     data, starts, stops, ends = word_spans(piece.column("text"))
-    _, first, at = np.unique(span_hashes(data, starts, stops), return_index=True, return_inverse=True)
+    at, own = pd.factorize(span_hashes(data, starts, stops))
+    first = np.zeros(len(own), np.int64)
+    first[at[::-1]] = np.arange(len(at))[::-1]
     training = np.repeat(piece.column("training").to_numpy(zero_copy_only=False), np.diff(ends))
     lengths = stops[first] - starts[first] + 1
     offsets = np.concatenate([[0], np.cumsum(lengths)])
@@ -59,19 +62,20 @@ def _vocabulary(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(batches, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def _spelled(words: DataFrame, letters: int, buckets: int) -> DataFrame:
-    """Each word's context and log10 of its spelling's chance, packed for so many buckets."""
+def _spelled(words: DataFrame, letters: int, asked_items: int) -> DataFrame:
+    """Each word's context and log10 of its spelling's chance, packed for so many items."""
+    places = letters * (LETTERS_BEFORE + 2)
 
     def together(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in text_pieces(rows, "word", PIECE_LETTERS):
+        for piece in text_pieces(gathered(rows, PIECE_LETTERS), "word", PIECE_LETTERS):
             _, offsets, data = piece.column("word").buffers()
             ends = np.frombuffer(offsets, np.int32)[piece.column("word").offset :][: len(piece) + 1].astype(np.int64)
             trained = (piece.column("n").to_numpy() > 0).astype(np.int64)
             parts = [np.frombuffer(data, np.uint8)[ends[0] : ends[-1]], ends - ends[0], trained]
-            yield pa.RecordBatch.from_arrays([pa.array([x.tobytes()], pa.binary()) for x in parts], ["letters", "ends", "trained"])
+            yield pa.RecordBatch.from_arrays([pa.array([squeezed(x)], pa.binary()) for x in parts], ["letters", "ends", "trained"])
 
     def asked(row: dict) -> tuple[np.ndarray, np.ndarray]:
-        data, ends, trained = (np.frombuffer(row[c].as_buffer(), t) for c, t in (("letters", np.uint8), ("ends", np.int64), ("trained", np.int64)))
+        data, ends, trained = (unsqueezed(row[c].as_buffer(), t) for c, t in (("letters", np.uint8), ("ends", np.int64), ("trained", np.int64)))
         lengths = np.diff(ends)
         first = ends[:-1] + np.arange(len(lengths))
         is_letter = np.ones(len(data) + len(lengths), bool)
@@ -81,23 +85,23 @@ def _spelled(words: DataFrame, letters: int, buckets: int) -> DataFrame:
         beginning = np.full(len(items), np.uint64(3))
         beginning[is_letter] = mix(span_hashes(data, np.repeat(ends[:-1], lengths), np.arange(len(data)) + 1) + np.uint64(3))
         keys = np.vstack([contexts(items, first, LETTERS_BEFORE), beginning])
-        return keys.ravel(), np.tile(np.repeat(trained, lengths + 1), len(keys))
+        return told_apart(keys.ravel(), places), np.tile(np.repeat(trained, lengths + 1), len(keys))
 
     def scored(row: dict, sums: np.ndarray, _: np.ndarray) -> pa.Table:
         keys, _ = asked(row)
-        data, ends = np.frombuffer(row["letters"].as_buffer(), np.uint8), np.frombuffer(row["ends"].as_buffer(), np.int64)
-        counts = sums[np.unique(keys, return_inverse=True)[1]].reshape(LETTERS_BEFORE + 2, -1)
+        data, ends = unsqueezed(row["letters"].as_buffer(), np.uint8), unsqueezed(row["ends"].as_buffer(), np.int64)
+        counts = sums[distinct(keys)[1]].reshape(LETTERS_BEFORE + 2, -1)
         at = np.arange(len(data)) + np.repeat(np.arange(1, len(ends)), np.diff(ends))
         before = np.vstack([np.full(len(at), letters), counts[:LETTERS_BEFORE, at - 1], counts[-1, at - 1]])
         found = np.log10(chances(np.full(len(at), 1 / 256), counts[:, at], before, LETTER_STRENGTHS))
         bare = np.where(data[ends[1:] - 1] == 32, ends[1:] - 1, ends[1:])
-        own = item_keys(span_hashes(data, ends[:-1], bare))
+        own = item_keys(told_apart(span_hashes(data, ends[:-1], bare)))
         order = np.argsort(own)
-        return pa.Table.from_batches([packed(-1, own[order], np.add.reduceat(found, ends[:-1])[order], buckets)])
+        return pa.Table.from_batches([packed(-1, own[order], np.add.reduceat(found, ends[:-1])[order].astype(np.float32), asked_items)])
 
     pieces = checkpointed(words.mapInArrow(together, "letters binary, ends binary, trained binary"))
     pieces = pieces.withColumn("piece", F.monotonically_increasing_id())
-    return with_totals(pieces, totals(pieces, asked, letters * (LETTERS_BEFORE + 2)), scored, PACKED)
+    return with_totals(pieces, totals(pieces, asked, places), scored, PACKED)
 
 
 def _coded(texts: DataFrame) -> DataFrame:
@@ -115,11 +119,13 @@ def _coded(texts: DataFrame) -> DataFrame:
             inner[firsts] = inner[firsts + n_words + 1] = False
             tokens[inner] = span_hashes(data, starts, stops)
             tokens[firsts], tokens[firsts + n_words + 1] = START, end
-            own, at = np.unique(tokens, return_inverse=True)
+            at, own = pd.factorize(told_apart(tokens))
+            order = np.argsort(-np.bincount(at), kind="stable")  # frequent ones get small numbers, which take less room
+            own, at = own[order], np.argsort(order)[at]
             whole = pa.array([0, len(piece)], pa.int32())
             lists = [piece.column("doc_id"), piece.column("training"), pa.array(n_words), pa.array(np.diff(letters[ends]))]
             yield pa.RecordBatch.from_arrays(
-                [*(pa.ListArray.from_arrays(whole, x) for x in lists), *(pa.array([x.tobytes()], pa.binary()) for x in (own, at.astype(np.int32)))],
+                [*(pa.ListArray.from_arrays(whole, x) for x in lists), *(pa.array([squeezed(x)], pa.binary()) for x in (own, at.astype(np.int32)))],
                 ["doc_id", "training", "n_words", "n_bytes", "distinct", "tokens"])
 
     schema = texts.select(
@@ -128,10 +134,11 @@ def _coded(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(batches, schema)
 
 
-def _word_contexts(row: dict) -> tuple[np.ndarray, np.ndarray]:
+def _word_contexts(row: dict, items: int) -> tuple[np.ndarray, np.ndarray]:
     lengths = row["n_words"].values.to_numpy() + 2
-    tokens = np.frombuffer(row["distinct"].as_buffer(), np.uint64)[np.frombuffer(row["tokens"].as_buffer(), np.int32)]
+    tokens = unsqueezed(row["distinct"].as_buffer(), np.uint64)[unsqueezed(row["tokens"].as_buffer(), np.int32)]
     keys = contexts(tokens, np.cumsum(lengths) - lengths, WORDS_BEFORE)
+    keys[1:] = told_apart(keys[1:], items)
     training = row["training"].values.to_numpy(zero_copy_only=False).astype(np.int64)
     return keys.ravel(), np.tile(np.repeat(training, lengths), len(keys))
 
@@ -152,15 +159,15 @@ def text_log_probabilities(docs: DataFrame, training: str, id: str = "doc_id", t
     texts = docs.select(F.col(id).alias("doc_id"), F.col(text).alias("text"), F.coalesce(F.expr(training), F.lit(True)).alias("training"))
     words = checkpointed(_vocabulary(texts))
     trained = F.col("n") > 0
-    tokens, distinct, single, letters = words.agg(*(F.coalesce(F.sum(x), F.lit(0)) for x in (
+    tokens, kinds, single, letters = words.agg(*(F.coalesce(F.sum(x), F.lit(0)) for x in (
         F.col("n"), trained.cast("long"), (F.col("n") == 1).cast("long"), F.when(trained, F.length("word"))))).first()
     pieces = checkpointed(_coded(texts)).withColumn("piece", F.monotonically_increasing_id())
-    asked = (WORDS_BEFORE + 1) * tokens
+    asked = int((WORDS_BEFORE + 1) * tokens)
     # New words together have the chance that words seen once had.
     strengths = [single + 1.0, *WORD_STRENGTHS]
 
     def scored(row: dict, sums: np.ndarray, spelled: np.ndarray) -> pa.Table:
-        at = np.unique(_word_contexts(row)[0], return_inverse=True)[1].reshape(WORDS_BEFORE + 1, -1)
+        at = distinct(_word_contexts(row, asked)[0])[1].reshape(WORDS_BEFORE + 1, -1)
         counts = sums[at]
         n_tokens = row["n_words"].values.to_numpy() + 1
         ends = np.cumsum(n_tokens)
@@ -177,12 +184,12 @@ def text_log_probabilities(docs: DataFrame, training: str, id: str = "doc_id", t
         n_bytes = row["n_bytes"].values.to_numpy()
         return pa.table({
             "doc_id": row["doc_id"].values, "training": row["training"].values, "n_tokens": n_tokens, "n_known": known,
-            "train_tokens": np.full(len(ends), tokens), "base_score": base - n_tokens * np.log10(tokens + distinct + 1.0), "score": score,
+            "train_tokens": np.full(len(ends), tokens), "base_score": base - n_tokens * np.log10(tokens + kinds + 1.0), "score": score,
             "bits_per_byte": -score * np.log2(10) / (n_bytes + 1)})
 
     schema = texts.select("doc_id", "training", *(F.lit(0).cast("long").alias(c) for c in ("n_tokens", "n_known", "train_tokens")),
                           *(F.lit(None).cast("double").alias(c) for c in ("base_score", "score", "bits_per_byte"))).schema
-    found = totals(pieces, _word_contexts, asked, _spelled(words, letters, bucket_count(asked)))
+    found = totals(pieces, lambda row: _word_contexts(row, asked), asked, _spelled(words, letters, asked))
     return with_totals(pieces, found, scored, schema)
 
 
