@@ -50,6 +50,20 @@ def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return own[order], place[at]
 
 
+def distinct_contexts(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """As ``distinct``, for rows of keys; each row is reduced by itself first, which takes less memory."""
+    at = np.empty(keys.shape, np.int32)
+    found = []
+    for n, row in enumerate(keys):
+        at[n], own = pd.factorize(row)
+        found.append(own)
+    ends = np.cumsum([0, *map(len, found)])
+    own, place = distinct(np.concatenate(found))
+    for row, start, stop in zip(at, ends, ends[1:]):
+        row[:] = place[start:stop][row]
+    return own, at
+
+
 def _spare_bits(items: int) -> int:
     return max(0, 56 - int(items).bit_length())
 
@@ -71,12 +85,17 @@ def contexts(items: np.ndarray, first: np.ndarray, longest: int) -> np.ndarray:
     A sequence's first item is a mark that stands for all that comes before. The count
     of what precedes an item in row k is that of the item before it in row k - 1.
     """
-    keys = [item_keys(items)]
+    keys = np.zeros((longest + 1, len(items)), np.uint64)
+    keys[0] = item_keys(items)
     for order in range(1, longest + 1):
-        before = np.concatenate([np.zeros(1, np.uint64), keys[-1][:-1]])
+        before = keys[order]
+        before[1:] = keys[order - 1, :-1]
         before[first] = mix(np.array([order], np.uint64))
-        keys.append(mix(before * _STEP + items + np.uint64(order)))
-    return np.array(keys)
+        before *= _STEP
+        before += items
+        before += np.uint64(order)
+        keys[order] = mix(before)
+    return keys
 
 
 def slices(keys: np.ndarray, buckets: int) -> np.ndarray:
@@ -116,7 +135,7 @@ PACKED = "bucket long, piece long, keys binary, longer binary, rest binary, numb
 def totals(pieces: DataFrame, asked: Asked, items: int, known: DataFrame | None = None) -> DataFrame:
     """``piece``, ``bucket``, ``totals``, ``values``: the counts of each piece's distinct contexts, in their order.
 
-    ``asked`` gives a row's contexts and how often each is to be counted, ``items`` is
+    ``asked`` gives a row's contexts, shortest first, and how often each place is to be counted, ``items`` is
     about the number of all contexts. ``known`` holds further rows, packed for as many
     items, with a value for some contexts; ``values`` has them, and 0 for the others.
     """
@@ -127,8 +146,11 @@ def totals(pieces: DataFrame, asked: Asked, items: int, known: DataFrame | None
             for i in range(batch.num_rows):
                 row = {c: batch.column(c)[i] for c in batch.schema.names}
                 keys, times = asked(row)
-                own, at = distinct(keys)
-                yield packed(row["piece"].as_py(), own, np.bincount(at, times, len(own)).astype(np.int64), items)
+                own, at = distinct_contexts(keys)
+                counts = np.zeros(len(own))
+                for places in at:
+                    counts += np.bincount(places, times, len(own))
+                yield packed(row["piece"].as_py(), own, counts.astype(np.int64), items)
 
     def answers(group: pa.Table) -> pa.Table:
         piece = group.column("piece").to_numpy()

@@ -17,13 +17,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripyard.llm.context_counts import PACKED, chances, contexts, distinct, item_keys, packed, squeezed, told_apart, totals, unsqueezed, with_totals
+from tripyard.llm.context_counts import PACKED, chances, contexts, distinct_contexts, item_keys, packed, squeezed, told_apart, totals, unsqueezed, with_totals
 from tripyard.llm.frames import checkpointed, gathered, read_table, text_pieces
 from tripyard.llm.word_hashes import mix, span_hashes, word_spans
 
 END = b"\n"  # the token after each text's last word; no word holds it
 START = np.uint64(1)  # the mark before each text's first word, and before each word's first letter
-PIECE_BYTES, PIECE_LETTERS = 1 << 24, 1 << 20
+PIECE_BYTES, PIECE_LETTERS = 3 << 22, 1 << 20
 WORDS_BEFORE, LETTERS_BEFORE = 2, 4
 WORD_STRENGTHS = [500.0, 50.0]  # after the last word, after the last two
 LETTER_STRENGTHS = [256.0, 30.0, 10.0, 5.0, 3.0, 2.0]  # after no letter, the last one to four, and all
@@ -85,12 +85,12 @@ def _spelled(words: DataFrame, letters: int, asked_items: int) -> DataFrame:
         beginning = np.full(len(items), np.uint64(3))
         beginning[is_letter] = mix(span_hashes(data, np.repeat(ends[:-1], lengths), np.arange(len(data)) + 1) + np.uint64(3))
         keys = np.vstack([contexts(items, first, LETTERS_BEFORE), beginning])
-        return told_apart(keys.ravel(), places), np.tile(np.repeat(trained, lengths + 1), len(keys))
+        return told_apart(keys, places), np.repeat(trained, lengths + 1)
 
     def scored(row: dict, sums: np.ndarray, _: np.ndarray) -> pa.Table:
         keys, _ = asked(row)
         data, ends = unsqueezed(row["letters"].as_buffer(), np.uint8), unsqueezed(row["ends"].as_buffer(), np.int64)
-        counts = sums[distinct(keys)[1]].reshape(LETTERS_BEFORE + 2, -1)
+        counts = sums[distinct_contexts(keys)[1]]
         at = np.arange(len(data)) + np.repeat(np.arange(1, len(ends)), np.diff(ends))
         before = np.vstack([np.full(len(at), letters), counts[:LETTERS_BEFORE, at - 1], counts[-1, at - 1]])
         found = np.log10(chances(np.full(len(at), 1 / 256), counts[:, at], before, LETTER_STRENGTHS))
@@ -140,7 +140,7 @@ def _word_contexts(row: dict, items: int) -> tuple[np.ndarray, np.ndarray]:
     keys = contexts(tokens, np.cumsum(lengths) - lengths, WORDS_BEFORE)
     keys[1:] = told_apart(keys[1:], items)
     training = row["training"].values.to_numpy(zero_copy_only=False).astype(np.int64)
-    return keys.ravel(), np.tile(np.repeat(training, lengths), len(keys))
+    return keys, np.repeat(training, lengths)
 
 
 def text_log_probabilities(docs: DataFrame, training: str, id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -167,7 +167,7 @@ def text_log_probabilities(docs: DataFrame, training: str, id: str = "doc_id", t
     strengths = [single + 1.0, *WORD_STRENGTHS]
 
     def scored(row: dict, sums: np.ndarray, spelled: np.ndarray) -> pa.Table:
-        at = distinct(_word_contexts(row, asked)[0])[1].reshape(WORDS_BEFORE + 1, -1)
+        at = distinct_contexts(_word_contexts(row, asked)[0])[1]
         counts = sums[at]
         n_tokens = row["n_words"].values.to_numpy() + 1
         ends = np.cumsum(n_tokens)
