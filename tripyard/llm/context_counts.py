@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tripyard.llm.word_hashes import mix
 
-ITEM_BITS = 56
+ITEM_BITS = 52
 BUCKET_KEYS = 2_000_000  # contexts that are asked for in one bucket, about
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -43,11 +43,13 @@ def unsqueezed(data: pa.Buffer, kind: type) -> np.ndarray:
 
 def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct keys, sorted, and each key's place among them."""
-    at, own = pd.factorize(keys)
-    order = np.argsort(own)
-    place = np.empty(len(own), np.int64)
-    place[order] = np.arange(len(own))
-    return own[order], place[at]
+    order = np.argsort(keys)
+    keys = keys[order]
+    new = np.ones(len(keys), bool)
+    new[1:] = keys[1:] != keys[:-1]
+    place = np.empty(len(keys), np.int64)
+    place[order] = np.cumsum(new) - 1
+    return keys[new], place
 
 
 def distinct_contexts(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
