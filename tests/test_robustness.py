@@ -1,7 +1,9 @@
 """Shard numbers, line shapes, text forms, hot keys, empty loads and wrong dates that loads must survive."""
 
 import datetime as dt
+import gzip
 import os
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -143,3 +145,16 @@ def test_every_trip_is_accounted_for(spark, tmp_dir):
 def test_month_must_exist(spark, tmp_dir, month):
     with pytest.raises(ValueError):
         read_feed_month(spark, FHV, tmp_dir, month)
+
+
+def test_header_of_a_file_that_is_still_arriving(spark, tmp_path):
+    """Only the start of a file is read, so the rest may be missing. The rows are made up for the test."""
+    folder = tmp_path / "YellowTaxiTripData_201812.csv"
+    folder.mkdir()
+    rng = random.Random(1)
+    text = "VendorID,Fare\n" + "".join(f"{rng.random()},{rng.random()}\n" for _ in range(50_000))
+    packed = gzip.compress(text.encode())
+    (folder / "part-0.csv").write_text("")
+    (folder / "part-1.csv.gz").write_bytes(packed[: len(packed) // 2])
+    found = files.header_lines(spark, str(tmp_path)).collect()
+    assert [tuple(r) for r in found] == [("YellowTaxiTripData_201812.csv", "VendorID,Fare", ",", 2)]

@@ -7,6 +7,8 @@ the cluster and nothing passes through the driver but the results.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,16 +64,19 @@ def landing_inventory(spark: SparkSession, path: str) -> DataFrame:
 def header_lines(spark: SparkSession, path: str) -> DataFrame:
     """Each landing file's first line with its delimiter and field count.
 
-    The header is the first line of the split that starts the file. The
-    delimiter is a tab when the header holds one, else a comma.
+    Only the start of each file is read; of a folder of part files, the first that isn't
+    empty. The delimiter is a tab when the header holds one, else a comma.
     """
-    lines = _lines_with_origin(spark, path).filter(F.col("block_start") == 0)
-    firsts = lines.groupBy("file_path").agg(F.min_by("value", "_pos").alias("header"))
-    per_landing = firsts.groupBy(file_name_of_path("file_path").alias("file_name")).agg(
-        F.min_by("header", "file_path").alias("header")
-    )
+    files = file_listing(spark, path).filter("length > 0").groupBy(file_name_of_path("path").alias("file_name")).agg(F.min("path").alias("path"))
+    landed = files.filter(F.col("file_name") != "").collect()
+
+    def header(file: str) -> str:
+        return spark.read.text(file).filter("_metadata.file_block_start = 0").head().value
+
+    with ThreadPoolExecutor(8) as pool:
+        rows = [*zip([r.file_name for r in landed], pool.map(header, [r.path for r in landed]))]
     delim = F.when(F.instr("header", "\t") > 0, F.lit("\t")).otherwise(F.lit(","))
-    return per_landing.filter(F.col("file_name") != "").select(
+    return spark.createDataFrame(rows, "file_name string, header string").select(
         "file_name",
         "header",
         delim.alias("delimiter"),
