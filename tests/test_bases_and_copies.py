@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tripyard.feeds import FHV
+from tripyard.operators import copies
 from tripyard.operators.bases import peak_trips, with_base_in_force
 from tripyard.operators.copies import incomplete_copies
 from tripyard.plans import quality, reports
@@ -56,7 +57,9 @@ def test_peak_trips(spark):
 
 
 @pytest.mark.parametrize("seed", [1, 2])
-def test_incomplete_copies(spark, seed):
+@pytest.mark.parametrize("sent", [0, 40, copies.MOST_SENT])
+def test_incomplete_copies(spark, seed, sent, monkeypatch):
+    monkeypatch.setattr(copies, "MOST_SENT", sent)
     rng = random.Random(seed)
     rows = {tuple(rng.choice([None, 1, 2]) for _ in range(5)) + (rng.choice(["m", "n", None]),) for _ in range(150)}
     less = lambda r, s: r != s and r[5] == s[5] and all(a is None or a == b for a, b in zip(r[:5], s[:5]))

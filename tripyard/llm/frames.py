@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripyard.session import work_root
+from tripyard.session import checkpointed
 
 PIECE_BYTES = 1 << 20
 HOT_KEYS = 10_000
@@ -21,12 +21,6 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def checkpointed(df: DataFrame) -> DataFrame:
-    """The same rows, computed now and kept in the cluster's shared checkpoint folder."""
-    work_root(df.sparkSession)
-    return df.checkpoint()
-
-
 def joined_evenly(rows: DataFrame, table: DataFrame, keys: list[str], held: str) -> DataFrame:
     """Join ``rows`` with the one row that ``table`` has for each key, however many rows share a key.
 

@@ -9,7 +9,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripyard.session import checkpointed
+
 KEY_COLUMNS = 3  # values on which a row and its fuller version are brought together
+MOST_SENT = 2_000_000  # keys that may be sent to every task
 
 
 def _filled(columns: list[str]) -> Column:
@@ -37,7 +40,8 @@ def incomplete_copies(rows: DataFrame, within: list[str], telling: list[str]) ->
     Rows meet only where they share the first three values that the incomplete one has,
     taken in the order of ``telling``, then of the other columns. Columns that tell rows
     apart well, such as times, should come first there. Incomplete rows use few such
-    sets of columns, and a row is sent once for each that it has values for.
+    sets of columns, and a row has a key for each that it has values for. The keys are
+    compared first: only rows that share one with a row of more values are sent themselves.
     """
     columns = [c for c in rows.columns if c not in within]
     lower = [c.lower() for c in columns]
@@ -45,14 +49,29 @@ def incomplete_copies(rows: DataFrame, within: list[str], telling: list[str]) ->
     ranked = first + [i for i in range(len(columns)) if i not in first]
     rows = rows.withColumn("_filled", _filled(columns))
     partial = rows.filter(F.col("_filled") != (1 << len(columns)) - 1).withColumn("_on", _key_columns(F.col("_filled"), ranked))
-    ways = sorted(r[0] for r in partial.select("_on").distinct().collect())
+    ways, few, held = [], [], 0
+    for way, count in sorted(partial.groupBy("_on").count().collect(), key=lambda r: (r[1], r[0])):
+        ways.append(way)
+        held += count
+        few += [way] if held <= MOST_SENT else []
 
     def key(on: Column) -> Column:
         return F.xxhash64(*within, on, *(F.when(on.bitwiseAND(1 << i) != 0, F.col(c)) for i, c in enumerate(columns)))
 
     partial = partial.withColumn("_key", key(F.col("_on")))
-    on = F.explode(F.filter(F.array(*map(F.lit, ways)).cast("array<long>"), lambda w: w.bitwiseAND(F.col("_filled")) == w))
-    fuller = rows.withColumn("_on", on).withColumn("_key", key(F.col("_on")))
+
+    def keyed(ways: list[int]) -> DataFrame:
+        on = F.filter(F.array(*map(F.lit, ways)).cast("array<long>"), lambda w: w.bitwiseAND(F.col("_filled")) == w)
+        return rows.withColumn("_on", F.explode(on)).withColumn("_key", key(F.col("_on")))
+
+    # Of the sets of columns that few incomplete rows use, only those rows' keys matter.
+    wanted = partial.filter(F.col("_on").isin(few)).select("_key").distinct()
+    keys = keyed(few).join(F.broadcast(wanted), "_key", "left_semi").union(keyed(ways[len(few) :]).select("_key", *rows.columns, "_on"))
+    values = F.bit_count("_filled")
+    shared = checkpointed(keys.groupBy("_key").agg(F.min(values).alias("least"), F.max(values).alias("most")).filter("least < most").select("_key"))
+    if shared.count() <= MOST_SENT:
+        shared = F.broadcast(shared)
+    partial, fuller = (r.join(shared, "_key", "left_semi") for r in (partial, keyed(ways)))
     # The row stays in one piece: with a new name for each column, planning time would double with every column.
     fuller = fuller.select(F.struct(*rows.columns).alias("_other"), F.col("_on").alias("_o"), F.col("_key").alias("_k"))
     place = {c: F.col("_other")[c] for c in rows.columns}
