@@ -81,3 +81,16 @@ def test_components_of_long_chains(spark):
     links = [(i, i + 1) for i in range(1, 60)] + [(100, 90), (90, 95), (95, 100), (100, 90), (7, 7), (500, 500)]
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
     assert found == {**{i: 1 for i in range(1, 61)}, 90: 90, 95: 90, 100: 90}
+
+
+def test_links_are_computed_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    links = spark.createDataFrame([(i, i + 1) for i in range(50)], "a long, b long").mapInArrow(counted, "a long, b long")
+    assert connected_components(links).filter("component = 0").count() == 51
+    assert read.value == 50

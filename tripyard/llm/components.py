@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tripyard.llm.frames import checkpointed, joined_evenly
@@ -27,6 +27,11 @@ def _small_star(links: DataFrame) -> DataFrame:
     return moved.union(least.withColumnRenamed("least", "b")).distinct()
 
 
+def _digest(links: DataFrame) -> Row:
+    """Numbers that are the same for the same links, and for different ones with a chance of one in 2**128."""
+    return links.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b")), F.bit_xor(F.xxhash64("b", "a"))).first()
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """``node``, ``component`` (its smallest node) for every node of the links ``a``, ``b``.
 
@@ -37,11 +42,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     except that no node without another one appears in the result.
     """
     low, high = F.least("a", "b"), F.greatest("a", "b")
-    links = links.filter("a <> b").select(high.alias("a"), low.alias("b")).distinct()
+    links = checkpointed(links.filter("a <> b").select(high.alias("a"), low.alias("b")).distinct())
     links = checkpointed(_small_star(links))
+    before = _digest(links)
     while True:
         moved = checkpointed(_small_star(_large_star(links)))
-        if moved.exceptAll(links).isEmpty() and links.exceptAll(moved).isEmpty():
+        after = _digest(moved)
+        if after == before:
             return moved.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
                 moved.select("b", "b").distinct())
-        links = moved
+        links, before = moved, after
