@@ -94,3 +94,22 @@ def test_links_are_computed_once(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(50)], "a long, b long").mapInArrow(counted, "a long, b long")
     assert connected_components(links).filter("component = 0").count() == 51
     assert read.value == 50
+
+
+def test_few_links_take_few_tasks(spark):
+    settings = {"spark.sql.shuffle.partitions": "60", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    sc = spark.sparkContext
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        sc.setJobGroup("few links", "components of a chain")
+        found = connected_components(spark.createDataFrame([(i, i + 1) for i in range(200)], "a long, b long"))
+    finally:
+        sc.setLocalProperty("spark.jobGroup.id", None)
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    jobs = [sc.statusTracker().getJobInfo(i) for i in sc.statusTracker().getJobIdsForGroup("few links")]
+    stages = {i: sc.statusTracker().getStageInfo(i) for job in jobs for i in job.stageIds}
+    assert found.filter("component = 0").count() == 201
+    assert sum(s.numCompletedTasks for s in stages.values() if s) < 1_500

@@ -30,6 +30,8 @@ def joined_evenly(rows: DataFrame, table: DataFrame, keys: list[str], held: str)
     inputs are read more than once and should be stored.
     """
     total = table.agg(F.sum(held)).first()[0] or 0
+    if total < HOT_KEYS:
+        return rows.join(F.broadcast(table), keys)
     frequent = F.col(held) * HOT_KEYS > total
     hot = F.broadcast(table.filter(frequent))
     rest = rows.join(F.broadcast(table.filter(frequent).select(keys)), keys, "left_anti")

@@ -21,6 +21,7 @@ on the size of a class, a band, a cell or a group.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -72,6 +73,12 @@ class _Signer:
         return packed.view(np.int64)
 
 
+@cache
+def _signer() -> _Signer:
+    """The one signer of a Python process; it takes longer to make than a small task's texts to sign."""
+    return _Signer()
+
+
 def _shingle_sets(piece: pa.RecordBatch, width: int) -> Iterator[np.ndarray]:
     words, ends = word_hashes(piece.column("text"))
     return (shingle_hashes(words[a:b], width) for a, b in zip(ends, ends[1:]))
@@ -86,7 +93,7 @@ def sketches(docs: DataFrame, width: int) -> DataFrame:
     """For each row of ``id``, ``text``: the size of its shingle set, two keys of the whole set, its bits and its band keys."""
 
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        signer = _Signer()
+        signer = _signer()
         for piece in text_pieces(rows, "text"):
             sizes, keys, bits, bands = [], [], [], []
             for shingles in _shingle_sets(piece, width):
@@ -158,7 +165,7 @@ def _candidates(rows: DataFrame, percent: int) -> DataFrame:
                     links.append(_links(ids[a:b], _roots(alike)))
             yield link_batch(links)
 
-    return in_blocks(rows, "band").mapInArrow(batches, "a long, b long").distinct()
+    return in_blocks(rows, "band").mapInArrow(batches, "a long, b long")
 
 
 def _alike(sets: list[np.ndarray], percent: int) -> np.ndarray:
