@@ -34,6 +34,19 @@ def test_shared_rides(spark):
     assert found == expected
 
 
+def test_shared_rides_take_more_tasks_for_more_trips(spark, tmp_dir, monkeypatch, capsys):
+    for feed in reports.ALL_FEEDS:
+        columns = [(F.lit(MIDNIGHT) if f.dataType.simpleString() == "timestamp" else F.lit(1)).cast(f.dataType).alias(f.name) for f in feed.schema.fields]
+        rows = spark.range(100).select("id", *columns, F.lit(feed.file_name("201812", 1)).alias("source_file"))
+        rows = rows.withColumn(feed.dropoff_zone, F.lit(3)).withColumn(feed.shared_column, F.lit(2)).withColumn(feed.dropoff, F.timestamp_seconds(F.col("id") % 3)).drop("id")
+        rows.write.parquet(f"{tmp_dir}/{feed.name}_feed.parquet")
+    monkeypatch.setattr(reports, "TRIPS_PER_TASK", 10)
+    found = reports.shareable_trips(spark, tmp_dir)
+    found.explain()
+    assert "31), REPARTITION_BY_NUM" in capsys.readouterr().out
+    assert {tuple(r) for r in found.collect()} == {(feed.name, 1, 3, 3, 1) for feed in reports.ALL_FEEDS}
+
+
 def test_base_and_taxi_minutes(spark):
     def trips(rows, schema):
         df = spark.createDataFrame([(*r[:-1], MIDNIGHT, r[-1] is not None and MIDNIGHT + timedelta(minutes=r[-1]) or None) for r in rows],

@@ -27,6 +27,7 @@ from tripyard.sources.landing import SOURCE_FILE
 from tripyard.sources.tables import RawTables
 
 ALL_FEEDS = (YELLOW, GREEN, FHV)
+TRIPS_PER_TASK = 500_000
 
 
 def _seconds() -> Column:
@@ -297,12 +298,15 @@ def shareable_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     Records with the same times and zones are copies of one trip, in whatever month they landed.
     """
     use_utc(spark)
-    copies = []
+    copies, landed = [], 0
     for feed in ALL_FEEDS:
-        raw = RawTables(spark, tables_dir).feed(feed, keep_source_file=True).filter(month_of_file(SOURCE_FILE).isNotNull())
+        table = RawTables(spark, tables_dir).feed(feed, keep_source_file=True)
+        landed += table.count()
+        raw = table.filter(month_of_file(SOURCE_FILE).isNotNull())
         trips = enrich_trips(fill_defaults(valid_trips(raw, feed), feed.defaults), feed).filter(F.col("TripType") == SOLO)
-        copies.append(trips.select(F.lit(feed.name).alias("feed"), PICKUP_ZONE, DROPOFF_ZONE, PICKUP, DROPOFF).distinct())
-    return sharing.shareable_trips(copies[0].union(copies[1]).union(copies[2]), ["feed", PICKUP_ZONE, DROPOFF_ZONE])
+        copies.append(trips.select(F.lit(feed.name).alias("feed"), PICKUP_ZONE, DROPOFF_ZONE, PICKUP, DROPOFF))
+    rows = copies[0].union(copies[1]).union(copies[2])
+    return sharing.shareable_trips(rows, ["feed", PICKUP_ZONE, DROPOFF_ZONE], distinct=True, tasks=1 + landed // TRIPS_PER_TASK)
 
 
 def fare_estimates(spark: SparkSession, tables_dir: str, month: str = DEFAULT_MONTH) -> DataFrame:
