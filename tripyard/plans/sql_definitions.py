@@ -381,14 +381,15 @@ counts AS (SELECT month, Dispatching_base_num, SR_Flag, trip_type, CAST(sum(n) A
 SELECT *, row_count / sum(row_count) OVER (PARTITION BY month) AS share FROM counts
 """
 
+# favg makes up for most rounding errors, which would otherwise differ with the order of the rows.
 BASE_TAXI_COMPARISON_SQL = f"""
 WITH {_EVERY_MONTH},
 taxis AS (
-  SELECT {_ROUTE_DAY}, avg(TripTimeInMinutes) AS taxi
+  SELECT {_ROUTE_DAY}, favg(TripTimeInMinutes) AS taxi
   FROM (SELECT {_ROUTE_DAY}, TripTimeInMinutes FROM yellow UNION ALL SELECT {_ROUTE_DAY}, TripTimeInMinutes FROM green)
   WHERE TripTimeInMinutes > 0 GROUP BY ALL)
 SELECT BaseLicenseNumber, count(*) AS trips, count(taxi) AS compared_trips,
-  avg(TripTimeInMinutes) FILTER (taxi IS NOT NULL) AS base_minutes, avg(taxi) AS taxi_minutes
+  favg(TripTimeInMinutes) FILTER (taxi IS NOT NULL) AS base_minutes, favg(taxi) AS taxi_minutes
 FROM fhv LEFT JOIN taxis USING ({_ROUTE_DAY}) WHERE TripTimeInMinutes > 0 GROUP BY BaseLicenseNumber
 """
 
