@@ -69,6 +69,20 @@ def test_incomplete_copies(spark, seed, sent, monkeypatch):
     assert incomplete_copies(df.limit(0), ["month"], ["a"]).count() == 0
 
 
+@pytest.mark.parametrize("sent", [0, copies.MOST_SENT])
+def test_incomplete_copies_reads_its_rows_few_times(spark, sent, monkeypatch):
+    monkeypatch.setattr(copies, "MOST_SENT", sent)
+    rows = [(i, None if i % 3 else i % 7, None if i % 5 else 1, m) for i in range(60) for m in ("m", None)]
+    rows += [(i, 8, 1, "m") for i in range(0, 60, 2)]
+    read = spark.sparkContext.accumulator(0)
+    df = spark.createDataFrame(spark.sparkContext.parallelize(rows, 2).map(lambda r: (read.add(1), r)[1]), "a int, b int, c int, month string")
+    counts = copies.count_by_key_columns(df, ["month"], ["a"])
+    assert {r[0]: r[1] for r in counts.groupBy("month").agg(F.sum("count")).collect()} == {"m": 90, None: 60}
+    less = lambda r, s: r != s and r[3] == s[3] and all(a is None or a == b for a, b in zip(r[:3], s[:3]))
+    assert incomplete_copies(df, ["month"], ["a"], counts).count() == sum(any(less(r, s) for s in rows) for r in rows) > 0
+    assert read.value <= 4 * len(rows)  # to count, for rare keys, for all keys, and for the rows that share one
+
+
 def test_reports_on_the_tables(spark, data_dir, tmp_dir):
     for folder in ("sf0.001", "odd"):
         path = os.path.join(data_dir, folder)

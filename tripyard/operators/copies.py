@@ -30,27 +30,50 @@ def _key_columns(filled: Column, ranked: list[int]) -> Column:
     return F.aggregate(held, F.lit(0).cast("long"), lambda total, bit: total + bit)
 
 
-def incomplete_copies(rows: DataFrame, within: list[str], telling: list[str]) -> DataFrame:
+def _ranked(rows: DataFrame, within: list[str], telling: list[str]) -> tuple[list[str], list[int]]:
+    """The compared columns, and their places in the order in which they serve as keys."""
+    columns = [c for c in rows.columns if c not in within]
+    lower = [c.lower() for c in columns]
+    first = [lower.index(c.lower()) for c in telling]
+    return columns, first + [i for i in range(len(columns)) if i not in first]
+
+
+def _incomplete(columns: list[str]) -> Column:
+    return F.col("_filled") != (1 << len(columns)) - 1
+
+
+def count_by_key_columns(rows: DataFrame, within: list[str], telling: list[str]) -> DataFrame:
+    """How many rows (``count``) have each set of key columns (``_own``) and ``within`` values.
+
+    Rows with all values have no key columns of their own: their ``_own`` is null. The
+    counts are computed now, in one pass, and kept.
+    """
+    columns, ranked = _ranked(rows, within, telling)
+    own = F.when(_incomplete(columns), _key_columns(F.col("_filled"), ranked))
+    return checkpointed(rows.withColumn("_filled", _filled(columns)).groupBy(*within, own.alias("_own")).count())
+
+
+def incomplete_copies(rows: DataFrame, within: list[str], telling: list[str], counts: DataFrame | None = None) -> DataFrame:
     """The rows that lack values which another row with the same values otherwise has.
 
     ``rows`` holds no exact repeats. Rows are compared if they agree in the ``within``
     columns, which count as values of their own even if null; all other columns are
-    compared exactly. A row counts once, however many rows it copies.
+    compared exactly. A row counts once, however many rows it copies. ``counts`` are those
+    of ``count_by_key_columns``, if the caller needs them too.
 
     Rows meet only where they share the first three values that the incomplete one has,
     taken in the order of ``telling``, then of the other columns. Columns that tell rows
     apart well, such as times, should come first there. Incomplete rows use few such
     sets of columns, and a row has a key for each that it has values for. The keys are
-    compared first: only rows that share one with a row of more values are sent themselves.
+    compared first: only rows that share one with a row of more values are read out, once,
+    and compared themselves.
     """
-    columns = [c for c in rows.columns if c not in within]
-    lower = [c.lower() for c in columns]
-    first = [lower.index(c.lower()) for c in telling]
-    ranked = first + [i for i in range(len(columns)) if i not in first]
+    columns, ranked = _ranked(rows, within, telling)
+    counts = count_by_key_columns(rows, within, telling) if counts is None else counts
     rows = rows.withColumn("_filled", _filled(columns))
-    partial = rows.filter(F.col("_filled") != (1 << len(columns)) - 1).withColumn("_on", _key_columns(F.col("_filled"), ranked))
     ways, few, held = [], [], 0
-    for way, count in sorted(partial.groupBy("_on").count().collect(), key=lambda r: (r[1], r[0])):
+    used = counts.filter("_own is not null").groupBy("_own").agg(F.sum("count"))
+    for way, count in sorted(used.collect(), key=lambda r: (r[1], r[0])):
         ways.append(way)
         held += count
         few += [way] if held <= MOST_SENT else []
@@ -58,20 +81,19 @@ def incomplete_copies(rows: DataFrame, within: list[str], telling: list[str]) ->
     def key(on: Column) -> Column:
         return F.xxhash64(*within, on, *(F.when(on.bitwiseAND(1 << i) != 0, F.col(c)) for i, c in enumerate(columns)))
 
-    partial = partial.withColumn("_key", key(F.col("_on")))
-
-    def keyed(ways: list[int]) -> DataFrame:
-        on = F.filter(F.array(*map(F.lit, ways)).cast("array<long>"), lambda w: w.bitwiseAND(F.col("_filled")) == w)
-        return rows.withColumn("_on", F.explode(on)).withColumn("_key", key(F.col("_on")))
-
-    # Of the sets of columns that few incomplete rows use, only those rows' keys matter.
-    wanted = partial.filter(F.col("_on").isin(few)).select("_key").distinct()
-    keys = keyed(few).join(F.broadcast(wanted), "_key", "left_semi").union(keyed(ways[len(few) :]).select("_key", *rows.columns, "_on"))
+    on = F.filter(F.array(*map(F.lit, ways)).cast("array<long>"), lambda w: w.bitwiseAND(F.col("_filled")) == w)
+    keyed = rows.withColumn("_on", F.explode(on)).withColumn("_key", key(F.col("_on")))
+    keys = keyed
+    if few:  # of the sets of columns that few incomplete rows use, only those rows' keys matter
+        partial = rows.filter(_incomplete(columns)).withColumn("_on", _key_columns(F.col("_filled"), ranked))
+        wanted = partial.filter(F.col("_on").isin(few)).select(key(F.col("_on")).alias("_key")).distinct().withColumn("_wanted", F.lit(True))
+        keys = keyed.join(F.broadcast(wanted), "_key", "left").filter(F.col("_wanted") | ~F.col("_on").isin(few))
     values = F.bit_count("_filled")
     shared = checkpointed(keys.groupBy("_key").agg(F.min(values).alias("least"), F.max(values).alias("most")).filter("least < most").select("_key"))
     if shared.count() <= MOST_SENT:
         shared = F.broadcast(shared)
-    partial, fuller = (r.join(shared, "_key", "left_semi") for r in (partial, keyed(ways)))
+    fuller = checkpointed(keyed.join(shared, "_key", "left_semi"))
+    partial = fuller.filter(_incomplete(columns) & (F.col("_on") == _key_columns(F.col("_filled"), ranked)))
     # The row stays in one piece: with a new name for each column, planning time would double with every column.
     fuller = fuller.select(F.struct(*rows.columns).alias("_other"), F.col("_on").alias("_o"), F.col("_key").alias("_k"))
     place = {c: F.col("_other")[c] for c in rows.columns}

@@ -248,9 +248,10 @@ def incomplete_trip_copies(
         raw.filter("month is not null").distinct().write.parquet(path)
         rows = spark.read.parquet(path)
         telling = [feed.pickup, feed.dropoff, *(["total_amount"] if feed in METERED else ["Dispatching_base_number"]), *feed.zones]
-        found = copy_ops.incomplete_copies(rows, ["month"], telling)
+        held = copy_ops.count_by_key_columns(rows, ["month"], telling)
+        found = copy_ops.incomplete_copies(rows, ["month"], telling, held)
         copies.append(found.select(F.lit(feed.name).alias("feed"), *found.columns))
-        counts.append(rows.groupBy("month").agg(F.count("*").alias("distinct_rows")).withColumn("feed", F.lit(feed.name)))
+        counts.append(held.groupBy("month").agg(F.sum("count").alias("distinct_rows")).withColumn("feed", F.lit(feed.name)))
     create_database(spark, database)
     found = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), copies)
     publish_table(spark, found, database, COPIES_TABLE, location or fresh_dir(spark, "warehouse"))
