@@ -107,3 +107,14 @@ def test_dim_bases_keeps_every_record(spark, small, tmp_dir):
     dim = facts.flatten_bases(facts.read_bases(spark, path))
     assert dim.count() == spark.read.parquet(os.path.join(small, "fhv_bases.parquet")).count()
     assert len(dim.columns) == 13
+
+
+def test_exports_are_compared_in_one_pass(spark):
+    """Repeats count, nulls are equal, and the rows are read once for all copies."""
+    read, schema = spark.sparkContext.accumulator(0), "a int, b double, c string"
+    rows = [(1, 0.5, "x"), (1, 0.5, "x"), (None, None, None), (2, float("nan"), "")]
+    df = spark.createDataFrame(spark.sparkContext.parallelize(rows, 2).map(lambda r: (read.add(1), r)[1]), schema)
+    copies = [rows[::-1], rows[1:], [*rows, rows[2]], [*rows[:3], (2, float("nan"), None)], []]
+    assert catalog._same_rows(df, *(spark.createDataFrame(c, schema) for c in copies)) == [True, False, False, False, False]
+    assert read.value == len(rows)
+    assert catalog._same_rows(df.limit(0), df.limit(0)) == [True]

@@ -8,6 +8,8 @@ times are never part of a result.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -29,9 +31,13 @@ SCRATCH_DB = "tripyard_scratch"
 CLUSTERED_TABLE = "YellowTripsByRoute"
 
 
-def _same_rows(a: DataFrame, b: DataFrame) -> bool:
-    """Multiset equality, computed by Spark without collecting rows."""
-    return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+def _same_rows(rows: DataFrame, *copies: DataFrame) -> list[bool]:
+    """Whether each copy holds the same rows equally often, found in one pass over all of them."""
+    marked = reduce(DataFrame.union, [df.withColumn("_copy", F.lit(i)) for i, df in enumerate((rows, *copies))])
+    sign = [F.when(F.col("_copy") == 0, 1).when(F.col("_copy") == i + 1, -1).otherwise(0) for i in range(len(copies))]
+    missing = marked.groupBy(*rows.columns).agg(*(F.sum(s).alias(f"_missing{i}") for i, s in enumerate(sign)))
+    found = missing.agg(*(F.bool_and(F.col(f"_missing{i}") == 0) for i in range(len(copies)))).first()
+    return [same is not False for same in found]  # null if there are no rows at all
 
 
 def _materialize(spark: SparkSession, df: DataFrame, folder: str) -> DataFrame:
@@ -61,7 +67,8 @@ def export_readback_counts(
         "parquet": spark.read.parquet(pq_path),
         "table": spark.table(table),
     }
-    rows = [(form, df.count(), _same_rows(df.select(*src.columns), src)) for form, df in back.items()]
+    same = _same_rows(src, *(df.select(*src.columns) for df in back.values()))
+    rows = [(form, df.count(), kept) for (form, df), kept in zip(back.items(), same)]
     schema = "form string, row_count bigint, same_rows boolean"
     return spark.createDataFrame(rows, schema)
 
@@ -279,8 +286,8 @@ def yellow_period_extract(
     wh.save_table(out, table, "overwrite", path=path_join(folder, "table"))
     back_csv = spark.read.schema(out.schema).option("header", "true").option(
         "timestampFormat", "yyyy-MM-dd HH:mm:ss").csv(csv_path)
-    for form, df in (("csv", back_csv), ("table", spark.table(table))):
-        if not _same_rows(df, out):
+    for form, same in zip(("csv", "table"), _same_rows(out, back_csv, spark.table(table))):
+        if not same:
             raise RuntimeError(f"the {form} export of the period extract did not read back unchanged")
     return out
 
