@@ -44,6 +44,29 @@ def test_any_shard_number(spark, tmp_dir):
     assert {r.month for r in ingest.read_month_facts(spark, FHV, stored).collect()} == {"201812"}
 
 
+def test_stored_batches(spark, tmp_dir, monkeypatch):
+    """Rows come once per month, however often they land, and each batch is read once and not cached."""
+    stored, read, day = os.path.join(tmp_dir, "facts"), spark.sparkContext.accumulator(0), dt.datetime(2018, 12, 3)
+    monkeypatch.setattr(type(spark.range(1)), "persist", lambda self, *level: pytest.fail("a batch was cached"))
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in FHV.schema) + ", source_file string"
+    trips = [(day, day, 1, 7, None, "B1", None), (day, None, 1, 7, 1, None, "b"), (None,) * 2 + (1, 7, None, None, None), (day, day, None, 7, None, "B1", None)]
+
+    def land(rows, *months):
+        landed = [(*r, f"FHVTaxiTripData_{m}_01.csv") for m in months for r in rows]
+        batch = spark.sparkContext.parallelize(landed, 2).map(lambda r: (read.add(1), r)[1])
+        ingest.store_new_rows(spark.createDataFrame(batch, schema), FHV, stored, [*months])
+        return len(landed), sorted((r.month, r.BaseLicenseNumber or "", r.TripType) for r in ingest.read_month_facts(spark, FHV, stored).collect())
+
+    kept = lambda *months: sorted((m, *x) for m in months for x in (("", "SharedTrip"), ("", "SoloTrip"), ("B1", "SoloTrip")))
+    count, rows = land(trips[3:], "201812")
+    assert rows == []
+    for again, months, held in ((trips[:1] * 2, ["201812"], None), (trips * 2, ["201812"], ["201812"]), (trips, ["201812", "201901"], ["201812", "201901"])):
+        more, rows = land(again, *months)
+        count += more
+        assert rows == (kept(*held) if held else [("201812", "B1", "SoloTrip")])
+    assert read.value == count
+
+
 def test_rate_code_line_shapes(spark):
     good = ['{"RateCodeID": 1, "RateCode": "a}"}', ' {"RateCodeID": 2, "RateCode": null}\t', '{"RateCodeID": 3, "RateCode": "x", "more": [1]}']
     # Deliberately malformed lines.

fhv_stream_ingest: store each batch without caching it

Symptom: every batch of landing files was cached and shuffled once only to learn its months, then shuffled again and compared with stored rows in all columns, even where its months held none yet.
Evidence: on 217 thousand for-hire trips the query shuffled 39 MB and read 1.92 million rows, most of them to deliver the landing files.
Fix: the months come from the file names, batches of new months are written without the comparison, and only the feed's own columns are compared, since the others follow from them.
Effect: at 1 GB of input CPU 1319 -> 1211 s, shuffle 3.70 -> 2.90 GB, spill 0.00 -> 0.00 GB, read 4.67 -> 3.03 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 226 -> 193 MB; at 6 GB of input CPU 5271 -> 4321 s, shuffle 20.36 -> 16.22 GB, spill 0.00 -> 0.00 GB, read 26.92 -> 17.43 GB, longest task 34 -> 33 s, peak JVM execution memory of a task 352 -> 537 MB; with hot keys, at 1 GB of input CPU 1379 -> 1017 s, shuffle 3.93 -> 2.77 GB, spill 0.00 -> 0.00 GB, read 4.85 -> 3.00 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 226 -> 193 MB.

@@ -8,7 +8,7 @@ where it stopped and never reads a file twice.
 * ``ingest_feed`` keeps a multi-month fact table per feed, partitioned by
   landing month. Each micro-batch is cleaned with the monthly rules and only
   rows not yet stored for their month are appended (a null-safe anti join on
-  every column), so a batch replayed after a stop adds nothing twice and a
+  the feed's columns), so a batch replayed after a stop adds nothing twice and a
   row carried by several files or batches is stored once per month.
 * ``base_trip_time_stream`` and ``daily_pickups_stream`` keep aggregates in
   Spark's checkpointed state and rewrite their small result table in full
@@ -88,22 +88,23 @@ def read_month_facts(spark: SparkSession, feed: Feed, table_path: str) -> DataFr
         return spark.createDataFrame([], schema)
 
 
-def store_new_rows(batch: DataFrame, feed: Feed, table_path: str) -> None:
-    """Clean one micro-batch and append the rows its months do not hold yet."""
+def store_new_rows(batch: DataFrame, feed: Feed, table_path: str, months: list[str]) -> None:
+    """Clean one micro-batch, with landing files of ``months``, and append the rows its months do not hold yet.
+
+    Rows are told apart by the feed's own columns, since the others follow from them.
+    """
     spark = batch.sparkSession
     use_utc(spark)
     new = facts_of_all_months(batch, feed)
-    new = new.select(*[c for c in new.columns if c != MONTH], MONTH).persist()
-    try:
-        months = [r[0] for r in new.select(MONTH).distinct().collect()]
-        if not months:
-            return
-        stored = read_month_facts(spark, feed, table_path).filter(F.col(MONTH).isin(months))
-        cond = [new[c].eqNullSafe(stored[c]) for c in new.columns]
-        fresh = new.join(stored, cond, "left_anti")
-        fresh.write.mode("append").partitionBy(MONTH).parquet(table_path)
-    finally:
-        new.unpersist()
+    new = new.select(*[c for c in new.columns if c != MONTH], MONTH)
+    stored = read_month_facts(spark, feed, table_path)
+    files = stored.inputFiles()
+    held = [m for m in months if any(f"/{MONTH}={m}/" in file for file in files)]
+    if held:
+        stored = stored.filter(F.col(MONTH).isin(held))
+        told = [*(feed.renames.get(c, c) for c in feed.columns), MONTH]
+        new = new.join(stored, [new[c].eqNullSafe(stored[c]) for c in told], "left_anti")
+    new.write.mode("append").partitionBy(MONTH).parquet(table_path)
 
 
 def ingest_feed(
@@ -127,9 +128,10 @@ def ingest_feed(
     files = reader.load(all_files_glob(landing_root, feed)).select("path")
 
     def handler(batch: DataFrame, _id: int) -> None:
-        paths = [r.path for r in batch.collect()]
-        if paths:
-            store_new_rows(read_feed_files(batch.sparkSession, feed, paths, with_source_file=True), feed, table_path)
+        landed = batch.select("path", month_of_file(file_name_of_path("path")).alias(MONTH)).collect()
+        if landed:
+            rows = read_feed_files(batch.sparkSession, feed, [r.path for r in landed], with_source_file=True)
+            store_new_rows(rows, feed, table_path, sorted({r.month for r in landed if r.month}))
 
     return _start(files, checkpoint, handler, available_now=available_now)
 
